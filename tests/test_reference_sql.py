@@ -7,6 +7,7 @@ import pytest
 from relaycast.plans import analytics as pa
 from relaycast.plans import audience as pu
 from relaycast.plans import delivery as pd_
+from relaycast.plans import quality as pq
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -33,6 +34,28 @@ CASES = [
     (pd_.run_status_summary, pd_.RUN_STATUS_SUMMARY_SQL),
     (pd_.run_transition_guard, pd_.RUN_TRANSITION_GUARD_SQL),
     (pd_.materialize_run_messages, pd_.MATERIALIZE_RUN_MESSAGES_SQL),
+    (pu.eligibility_funnel, pu.ELIGIBILITY_FUNNEL_SQL),
+    (pu.eligible_by_zone, pu.ELIGIBLE_BY_ZONE_SQL),
+    (pu.candidate_exclusion_reasons, pu.CANDIDATE_EXCLUSION_REASONS_SQL),
+    (pu.dnd_membership, pu.DND_MEMBERSHIP_SQL),
+    (pu.dnd_list_sizes, pu.DND_LIST_SIZES_SQL),
+    (pu.zone_quota_resolution, pu.ZONE_QUOTA_RESOLUTION_SQL),
+    (pu.generate_run_audience, pu.GENERATE_RUN_AUDIENCE_SQL),
+    (pu.rotation_cursor_advance, pu.ROTATION_CURSOR_ADVANCE_SQL),
+    (pq.normalize_msisdn, pq.NORMALIZE_MSISDN_SQL),
+    (pq.subscriber_feed_profile, pq.SUBSCRIBER_FEED_PROFILE_SQL),
+    (pq.schema_invariant_report, pq.SCHEMA_INVARIANT_REPORT_SQL),
+    (pq.cooldown_refresh, pq.COOLDOWN_REFRESH_SQL),
+    (pq.subscription_sync, pq.SUBSCRIPTION_SYNC_SQL),
+    (pq.latest_runs, pq.LATEST_RUNS_SQL),
+    (pq.audience_export_pages, pq.AUDIENCE_EXPORT_PAGES_SQL),
+    (pq.message_listing_pages, pq.MESSAGE_LISTING_PAGES_SQL),
+    (pq.current_base_versions, pq.CURRENT_BASE_VERSIONS_SQL),
+    (pq.audience_snapshot_header, pq.AUDIENCE_SNAPSHOT_HEADER_SQL),
+    (pq.trailing_throughput, pq.TRAILING_THROUGHPUT_SQL),
+    (pq.pacing_audit, pq.PACING_AUDIT_SQL),
+    (pq.pacing_plan, pq.PACING_PLAN_SQL),
+    (pq.campaign_config_validation, pq.CAMPAIGN_CONFIG_VALIDATION_SQL),
 ]
 
 
