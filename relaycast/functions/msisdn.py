@@ -48,6 +48,28 @@ def normalize(raw: Column) -> tuple[Column, Column]:
     return msisdn, reason
 
 
+def with_normalized(df, raw: str, msisdn: str = "msisdn", reason: str = "reason"):
+    """Add ``msisdn`` and ``reason`` columns for text column ``raw``.
+
+    Same rules as :func:`normalize`, computed in successive projections so that the
+    cleaned value, its digits and the candidate are each evaluated once per row.
+    """
+    from pyspark.sql import functions as F
+
+    out = df.withColumn("_nm_value", strip_ws(strip_quotes(strip_ws(F.col(raw)))))
+    out = out.withColumn("_nm_digits", F.regexp_replace(F.col("_nm_value"), r"\P{Nd}", ""))
+    out = out.withColumn("_nm_cand", _candidate(F.col("_nm_digits")))
+    why = (
+        F.when(F.col(raw).isNull() | (F.col("_nm_value") == ""), F.lit(EMPTY))
+        .when(F.col("_nm_digits") == "", F.lit(NON_NUMERIC))
+        .when(F.col("_nm_cand").isNull(), F.lit(INVALID_LENGTH))
+        .when(~F.col("_nm_cand").rlike(CANONICAL_MSISDN), F.lit(INVALID_FORMAT))
+    )
+    out = out.withColumn(reason, why)
+    out = out.withColumn(msisdn, F.when(F.col(reason).isNull(), F.col("_nm_cand")))
+    return out.drop("_nm_value", "_nm_digits", "_nm_cand")
+
+
 def normalize_struct(raw: Column) -> Column:
     """``struct(msisdn, reason)`` form of :func:`normalize`, for use in one projection."""
     msisdn, reason = normalize(raw)

@@ -62,18 +62,19 @@ def file_formats(lines: DataFrame) -> DataFrame:
         F.sum(_count_char(F.col("line"), ",")).alias("_commas"),
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_first"))
     delim = F.when(F.col("_tabs") > F.col("_commas"), F.lit("\t")).otherwise(F.lit(","))
-    cell = first_cell(F.substring_index(F.coalesce(F.col("_first"), F.lit("")), "\r", 1))
-    digits = F.length(F.regexp_replace(cell, r"\P{Nd}", ""))
-    header = (F.col("import_kind") == BASE) & F.coalesce(digits < F.length(cell) * 0.5, F.lit(False))
+    per = per.withColumn("_cell", first_cell(F.substring_index(F.coalesce(F.col("_first"), F.lit("")), "\r", 1)))
+    digits = F.length(F.regexp_replace(F.col("_cell"), r"\P{Nd}", ""))
+    header = (F.col("import_kind") == BASE) & F.coalesce(digits < F.length(F.col("_cell")) * 0.5, F.lit(False))
     per = per.select("import_id", "import_kind", delim.alias("delimiter"), header.alias("has_header"), "_first")
-    names = F.transform(split_cells(F.coalesce(F.col("_first"), F.lit("")), F.col("delimiter")),
-                        lambda c: F.lower(strip_ws(c)))
+    per = per.withColumn("_names", F.transform(
+        split_cells(F.coalesce(F.col("_first"), F.lit("")), F.col("delimiter")), lambda c: F.lower(strip_ws(c))))
+    # 1-based position of every alias in the header (0 when absent), each computed once.
+    aliases = sorted({a for names in FIELD_ALIASES.values() for a in names})
+    per = per.select("import_id", "import_kind", "delimiter", "has_header",
+                     *[F.array_position(F.col("_names"), a).alias(f"_pos_{a}") for a in aliases])
     cols = {}
-    for field, aliases in FIELD_ALIASES.items():
-        pos = None
-        for alias in aliases:
-            p = F.when(F.array_position(names, alias) > 0, (F.array_position(names, alias) - 1).cast("int"))
-            pos = p if pos is None else F.coalesce(pos, p)
+    for field, names in FIELD_ALIASES.items():
+        pos = F.coalesce(*[F.when(F.col(f"_pos_{a}") > 0, F.col(f"_pos_{a}") - 1) for a in names]).cast("int")
         default = F.lit(0) if field == "msisdn" else F.lit(None)
         cols[f"{field}_column"] = F.when(F.col("has_header"), pos).otherwise(default.cast("int"))
     out = per.select("import_id", "import_kind", "delimiter", "has_header",
@@ -99,20 +100,21 @@ def parse_lines(lines: DataFrame, formats: DataFrame) -> DataFrame:
     x = x.withColumn("_cells", F.transform("_raw_cells", strip_ws))
     x = x.filter(~F.forall("_cells", lambda c: c == F.lit("")))
     values = {f: _cell(F.col("_cells"), F.col(f"{f}_column")) for f in FIELDS}
-    values["msisdn"] = _unglue(values["msisdn"])
+    x = x.withColumn("_msisdn_cell", _unglue(values["msisdn"]))
+    values["msisdn"] = F.col("_msisdn_cell")
     entries = F.array(*[F.struct(F.lit(f).alias("key"), v.alias("value")) for f, v in values.items()])
     raw = F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
     found = sum(F.col(f"{f}_column").isNotNull().cast("int") for f in FIELDS)
-    x = x.select("import_id", F.col("line_no").alias("row_number"), raw.alias("raw"),
-                 F.size("_raw_cells").alias("_n"), found.alias("_m"),
-                 ms.normalize_struct(values["msisdn"]).alias("_norm"))
+    x = x.select("import_id", F.col("line_no").alias("row_number"), raw.alias("raw"), "_msisdn_cell",
+                 F.size("_raw_cells").alias("_n"), found.alias("_m"))
+    x = ms.with_normalized(x, "_msisdn_cell", "_msisdn", "_reason")
     short = F.format_string("row has %d columns, expected at least %d", F.col("_n"), F.col("_m"))
-    valid = F.col("_norm.msisdn").isNotNull()
+    valid = F.col("_msisdn").isNotNull()
     return x.select(
-        "import_id", "row_number", "raw", F.col("_norm.msisdn").alias("normalized_msisdn"),
+        "import_id", "row_number", "raw", F.col("_msisdn").alias("normalized_msisdn"),
         F.when(valid, F.lit(VALID)).otherwise(F.lit(INVALID)).alias("validation_status"),
         F.when(valid, F.lit(None).cast("string")).when(F.col("_n") < F.col("_m"), short)
-        .otherwise(F.col("_norm.reason")).alias("rejection_reason"))
+        .otherwise(F.col("_reason")).alias("rejection_reason"))
 
 
 def mark_duplicates(parsed: DataFrame) -> DataFrame:

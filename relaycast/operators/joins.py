@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that is shipped to every executor. Dimension tables of the
-# platform (runs, campaigns, channel settings, per-file formats) stay far below it.
+# platform (runs, campaigns, channel settings, per-file formats, rotation slices)
+# stay far below it.
 BROADCAST_ROW_LIMIT = 200_000
 
 
@@ -18,7 +20,10 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when its row count is within the limit.
 
-    Larger inputs are returned unmarked, so the planner falls back to a shuffle
-    join (and adaptive execution may still broadcast from runtime statistics).
+    The side is persisted first, so the size check materialises it once and the
+    join reuses it. Larger inputs are returned unmarked, so the planner falls back
+    to a shuffle join (and adaptive execution may still broadcast from runtime
+    statistics).
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if fits_broadcast(kept, max_rows) else kept

@@ -20,19 +20,17 @@ PERCENT_LIMIT = 100.0001
 
 def normalize_values(values: DataFrame, column: str) -> DataFrame:
     """Every value of ``column`` (repeats kept) with its canonical number or rejection reason."""
-    norm = ms.normalize_struct(F.col(column))
-    return values.select(F.col(column).alias("raw"), norm.alias("_n")).select(
-        "raw", F.col("_n.msisdn").alias("msisdn"), F.col("_n.reason").alias("reason"))
+    return ms.with_normalized(values.select(F.col(column).alias("raw")), "raw", "msisdn", "reason")
 
 
 def subscriber_feed_profile(feed: DataFrame) -> DataFrame:
     """Counts of usable, repeated, null, repairable and rejected feed values."""
     raw = F.col("customer_msisdn")
     canonical = F.coalesce(is_canonical_msisdn(raw), F.lit(False))
-    norm = ms.normalize_struct(raw)
+    norm = ms.with_normalized(feed.select("customer_msisdn"), "customer_msisdn", "_m", "_r")
     category = (F.when(raw.isNull(), F.lit("null")).when(canonical, F.lit("canonical"))
-                .when(norm["msisdn"].isNotNull(), F.lit("repairable")).otherwise(norm["reason"]))
-    per = feed.select(category.alias("category"), F.when(canonical, raw).alias("_c"))
+                .when(F.col("_m").isNotNull(), F.lit("repairable")).otherwise(F.col("_r")))
+    per = norm.select(category.alias("category"), F.when(canonical, raw).alias("_c"))
     counts = per.groupBy("category").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_c").alias("_d"))
     expanded = counts.select(F.explode(F.when(
         F.col("category") == "canonical",
