@@ -38,6 +38,10 @@ def demographic_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return an.demographic_status_breakdown(t.campaign_runs, t.audience_members, t.messages, t.base_members)
 
 
+def chat_session_decode(spark: SparkSession, folder: str) -> DataFrame:
+    return an.decode_chat(Tables(spark, folder).chat_history)
+
+
 def chat_engagement_per_user(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, folder)
     return an.chat_engagement_per_user(t.chat_history, t.audience_members, t.campaign_runs, as_of)
@@ -140,6 +144,17 @@ select campaign_run_id, 'arpu_segment', coalesce(nullif(arpu_segment, ''), 'UNKN
 from j group by all
 """
 
+CHAT_SESSION_DECODE_SQL = """
+with c as (select id, session_id, message,
+             coalesce(regexp_full_match(session_id, '[0-9]{9,15}-[0-9]{2}-[0-9]{2}-[0-9]{4}'), false) as wf
+           from chat_history)
+select id, wf as well_formed, case when wf then split_part(session_id, '-', 1) end as msisdn,
+  case when wf then try_strptime(split_part(session_id, '-', 2) || '-' || split_part(session_id, '-', 3) || '-'
+    || split_part(session_id, '-', 4), '%d-%m-%Y')::date end as day,
+  coalesce(json_extract_string(try_cast(message as json), '$.type') = 'human', false) as is_human
+from c
+"""
+
 CHAT_ENGAGEMENT_PER_USER_SQL = """
 with c as (
   select split_part(session_id, '-', 1) as msisdn,

@@ -65,6 +65,12 @@ def multi_run_rotation(spark: SparkSession, folder: str) -> DataFrame:
                                   t.cooldowns)
 
 
+def key_based_rotation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rot.key_based_rotation(t.campaign_runs, t.base_members, t.dnd_records, t.subscription_state,
+                                  t.cooldowns)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their own names).
 
 CANDIDATE_FLAGS_SQL = """

@@ -16,6 +16,7 @@ CASES = [
     (pa.channel_status_breakdown, pa.CHANNEL_STATUS_BREAKDOWN_SQL),
     (pa.zone_status_breakdown, pa.ZONE_STATUS_BREAKDOWN_SQL),
     (pa.demographic_status_breakdown, pa.DEMOGRAPHIC_STATUS_BREAKDOWN_SQL),
+    (pa.chat_session_decode, pa.CHAT_SESSION_DECODE_SQL),
     (pa.chat_engagement_per_user, pa.CHAT_ENGAGEMENT_PER_USER_SQL),
     (pa.chat_engagement_summary, pa.CHAT_ENGAGEMENT_SUMMARY_SQL),
     (pa.active_days_histogram, pa.ACTIVE_DAYS_HISTOGRAM_SQL),
