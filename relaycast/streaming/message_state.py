@@ -1,16 +1,19 @@
 """Streaming message state from the gateway attempt log.
 
 The attempt log lands as files in arrival order (late rows arrive hours after their
-attempt; re-delivered copies repeat an attempt). One keyed processor per message
-holds the message's state, loaded once from the message snapshot, and for every
-micro-batch:
+attempt; re-delivered copies repeat an attempt). A first, stateless stream stamps
+every attempt with the event time reached just before it arrived (the largest
+``attempted_at`` of all earlier arrivals), using a range-partitioned prefix maximum
+per micro-batch and the high-water mark of earlier batches. A second stream keys
+the stamped attempts by message; its processor holds the message's state, loaded
+once from the message snapshot, and walks each message's attempts in arrival order:
 
 * drops re-delivered copies (seen attempt keys are kept in list state);
 * applies attempts newer than the state: status, attempt count, retry time;
 * emits ``update`` events (with the previous status), ``dead`` events when a message
   turns DEAD, ``attempt`` events for each distinct attempt with its channel, and
-  ``retry`` events when a RETRYING state's retry time is reached by the event-time
-  watermark (an event-time timer) or is already due when a newer attempt replaces it.
+  ``retry`` events for every RETRYING state whose retry time was reached before a
+  newer attempt replaced it, or is reached by the event-time watermark (a timer).
 
 The result after the whole log equals the batch ``apply_attempt_outcomes``.
 """
@@ -20,7 +23,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
@@ -119,43 +122,36 @@ class MessageStateProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         message_id = int(key[0])
-        pdf = pd.concat(list(rows), ignore_index=True)
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["received_us", "attempt_id"])
         s = self._load()
         if s is None:
             return  # an attempt for a message this stream does not know
         seen = {(int(a), int(b)) for a, b in self.seen.get()}
-        fresh = []
-        for n, at, outcome in sorted(zip(pdf["attempt_number"].tolist(), pdf["attempted_us"].tolist(),
-                                         pdf["dispatch_outcome"].tolist())):
-            k = (int(n), int(at))
-            if k in seen:
-                continue
-            seen.add(k)
-            fresh.append((int(at), int(n), outcome))
-            self.seen.appendValue(k)
-        if not fresh:
-            return
-        events = [{"kind": "attempt", "message_id": message_id, "campaign_run_id": s["campaign_run_id"],
-                   "customer_msisdn": s["customer_msisdn"], "channel": s["channel"], "attempt_number": n,
-                   "attempted_us": at, "dispatch_outcome": outcome} for at, n, outcome in fresh]
-        newer_than_snapshot = [(at, n, o) for at, n, o in fresh if at > s["snapshot_us"]]
-        applicable = [(at, n, o) for at, n, o in newer_than_snapshot
-                      if (at, n) > (s["updated_us"], s["applied_number"])]
-        if newer_than_snapshot:
+        events = []
+        for n, at, outcome, before in zip(pdf["attempt_number"].tolist(), pdf["attempted_us"].tolist(),
+                                          pdf["dispatch_outcome"].tolist(), pdf["event_before_us"].tolist()):
+            n, at = int(n), int(at)
+            if (n, at) in seen:
+                continue  # a re-delivered copy
+            seen.add((n, at))
+            self.seen.appendValue((n, at))
+            events.append({"kind": "attempt", "message_id": message_id, "campaign_run_id": s["campaign_run_id"],
+                           "customer_msisdn": s["customer_msisdn"], "channel": s["channel"], "attempt_number": n,
+                           "attempted_us": at, "dispatch_outcome": outcome})
+            if at <= s["snapshot_us"]:
+                continue  # already reflected in the snapshot
             old = dict(s)
-            s["attempt_count"] = max(s["attempt_count"], max(n for _, n, _ in newer_than_snapshot))
-            if applicable:
-                watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+            s["attempt_count"] = max(s["attempt_count"], n)
+            if (at, n) > (s["updated_us"], s["applied_number"]):
+                before = _none_if_nan(before)
                 if (s["status"] == "RETRYING" and s["retry_open"] and s["next_attempt_us"] is not None
-                        and s["next_attempt_us"] <= watermark_us):
+                        and before is not None and s["next_attempt_us"] <= int(before)):
                     events.append(self._retry_event(message_id, s))
-                at, n, outcome = max(applicable)
                 limit = self.max_attempts.get(s["channel"], gw.DEFAULT_MAX_ATTEMPTS)
                 s["status"] = _next_status(outcome, n, limit)
                 s["next_attempt_us"] = at + _backoff_us(n) if s["status"] == "RETRYING" else None
                 s["updated_us"], s["applied_number"] = at, n
                 s["retry_open"] = s["status"] == "RETRYING"
-                self._arm_retry_timer(s)
             if (s["status"], s["attempt_count"], s["next_attempt_us"], s["updated_us"]) != (
                     old["status"], old["attempt_count"], old["next_attempt_us"], old["updated_us"]):
                 base = {"message_id": message_id, "campaign_run_id": s["campaign_run_id"],
@@ -164,10 +160,11 @@ class MessageStateProcessor(StatefulProcessor):
                         "next_attempt_us": s["next_attempt_us"], "updated_us": s["updated_us"]}
                 events.append({"kind": "update", **base})
                 if s["status"] == "DEAD" and old["status"] != "DEAD":
-                    outcome = max(applicable)[2] if applicable else None
                     events.append({"kind": "dead", **base, "dispatch_outcome": outcome})
         self._save(s)
-        yield _frame(events)
+        self._arm_retry_timer(s)
+        if events:
+            yield _frame(events)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         s = self._load()
@@ -188,28 +185,84 @@ def _initial_state(messages: DataFrame):
         F.unix_micros("updated_at").alias("updated_us")).groupBy("message_id")
 
 
+STAMPED_SCHEMA = ("message_id long, attempt_id long, attempt_number int, attempted_at timestamp, "
+                  "attempted_us long, received_us long, dispatch_outcome string, event_before_us long, batch long")
+
+
+def stamp_event_time(batch: DataFrame, previous_max_us: int | None, partitions: int) -> DataFrame:
+    """Each attempt with ``event_before_us``: the largest attempted time among all attempts
+    that arrived before it (earlier micro-batches included).
+
+    The batch is range-partitioned by arrival order and checkpointed; a window inside
+    each range gives the running maximum, and the maxima of earlier ranges (one row
+    per range) are added on top, so no task ever holds more than one range.
+    """
+    keyed = batch.select(
+        "message_id", "attempt_id", "attempt_number", "attempted_at",
+        F.unix_micros("attempted_at").alias("attempted_us"), F.unix_micros("received_at").alias("received_us"),
+        gw.dispatch_outcome(F.col("http_status"), F.col("response_body")).alias("dispatch_outcome"))
+    ranged = (keyed.repartitionByRange(partitions, "received_us", "attempt_id")
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    earlier = Window.partitionBy("_pid").orderBy("received_us", "attempt_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max("attempted_us").over(earlier))
+    tops = ranged.groupBy("_pid").agg(F.max("attempted_us").alias("_top"))
+    prefix = tops.select("_pid", F.max("_top").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_prefix"))
+    stamped = local.join(F.broadcast(prefix), "_pid")
+    before = F.greatest(F.lit(previous_max_us).cast("long"), F.col("_prefix"), F.col("_local"))
+    return stamped.withColumn("event_before_us", before).drop("_pid", "_local", "_prefix")
+
+
+def _stamp_batches(out_dir: str, partitions: int):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marks = read_batches(spark, f"{out_dir}/high_water", "max_us long")
+        prev = marks.filter(F.col("batch") < batch_id).agg(F.max("max_us")).first()[0]
+        stamped = stamp_event_time(batch, prev, partitions).withColumn("batch", F.lit(batch_id).cast("long"))
+        stamped.write.mode("overwrite").parquet(f"{out_dir}/stamped/batch={batch_id}")
+        top = batch.agg(F.max(F.unix_micros("attempted_at")).alias("m")).first()["m"]
+        mark = prev if top is None else (top if prev is None else max(prev, top))
+        spark.createDataFrame([(mark,)], "max_us long").write.mode("overwrite").parquet(
+            f"{out_dir}/high_water/batch={batch_id}")
+
+    return handle
+
+
 def start_message_state_stream(spark: SparkSession, landing: str, attempts_schema, messages: DataFrame,
                                out_dir: str, checkpoint: str, max_attempts: dict[str, int] | None = None,
                                files_per_trigger: int = 1, available_now: bool = True):
-    """Start the stream over attempt-log files at ``landing`` (a path or glob).
+    """Run the two streams over attempt-log files at ``landing`` (a path or glob).
 
-    Events are written below ``out_dir/events``; restart with the same
-    ``checkpoint`` to resume without losing or doubling updates.
+    Stamped attempts go to ``out_dir/stamped`` and events to ``out_dir/events``;
+    restart with the same ``checkpoint`` folder to resume without losing or doubling
+    updates. With ``available_now`` the stamping stream drains the landing folder
+    before the state stream starts; otherwise both keep running. Returns the state
+    stream's query.
     """
     enable_state_store(spark)
     ship_library(spark)
+    from relaycast.session import checkpoint_root
+
+    checkpoint_root(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     src = (spark.readStream.schema(attempts_schema).option("maxFilesPerTrigger", files_per_trigger)
            .parquet(landing))
-    attempts = src.select(
-        "message_id", "attempt_number", "attempted_at",
-        F.unix_micros("attempted_at").alias("attempted_us"),
-        gw.dispatch_outcome(F.col("http_status"), F.col("response_body")).alias("dispatch_outcome"),
-    ).withWatermark("attempted_at", "0 seconds")
-    out = attempts.groupBy("message_id").transformWithStateInPandas(
+    stamper = src.writeStream.foreachBatch(_stamp_batches(out_dir, partitions)).option(
+        "checkpointLocation", f"{checkpoint}/stamp")
+    stamper = stamper.trigger(availableNow=True) if available_now else stamper.trigger(processingTime="5 seconds")
+    first = stamper.start()
+    if available_now:
+        first.awaitTermination()
+        if first.exception() is not None:
+            raise first.exception()
+    stamped = (spark.readStream.schema(STAMPED_SCHEMA).parquet(f"{out_dir}/stamped/*/*.parquet")
+               .withWatermark("attempted_at", "0 seconds"))
+    out = stamped.groupBy("message_id").transformWithStateInPandas(
         MessageStateProcessor(max_attempts), EVENT_SCHEMA, "append", "EventTime",
         initialState=_initial_state(messages))
     writer = out.writeStream.foreachBatch(batch_folder_writer(f"{out_dir}/events")).option(
-        "checkpointLocation", checkpoint)
+        "checkpointLocation", f"{checkpoint}/state")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
