@@ -35,16 +35,24 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(inner, tail)).otherwise(cell)
 
 
+def _plain_split(line: Column, delim: str) -> Column:
+    return F.split(line, "\\t" if delim == "\t" else delim, -1)
+
+
+def _split_one(line: Column, delim: str) -> Column:
+    # Lines without any quote character split on the delimiter directly.
+    return F.when(line.contains('"'), F.transform(_raw_cells(line, delim), _unquote)).otherwise(
+        _plain_split(line, delim))
+
+
 def split_cells(line: Column, delimiter: Column | str) -> Column:
     """``array<string>`` of unquoted, untrimmed cells of ``line``.
 
     ``delimiter`` is a tab or a comma, given as a literal or as a per-row column.
     """
     if isinstance(delimiter, str):
-        raw = _raw_cells(line, delimiter)
-    else:
-        raw = F.when(delimiter == "\t", _raw_cells(line, "\t")).otherwise(_raw_cells(line, ","))
-    return F.transform(raw, _unquote)
+        return _split_one(line, delimiter)
+    return F.when(delimiter == "\t", _split_one(line, "\t")).otherwise(_split_one(line, ","))
 
 
 def trimmed_cells(line: Column, delimiter: Column | str) -> Column:

@@ -19,14 +19,28 @@ _STRIP_WS = r"(?U)^" + WS_CLASS + r"+|" + WS_CLASS + r"+$"
 CANONICAL_MSISDN = r"\A255[0-9]{9}\z"
 
 
+# Every character Python's str.isspace accepts: tab, line feed, vertical tab, form feed,
+# carriage return, the information separators U+001C..U+001F, space, next line, no-break
+# space, ogham space mark, the spaces U+2000..U+200A, line and paragraph separators,
+# narrow no-break space, medium mathematical space and ideographic space.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
+    """Remove leading and trailing Unicode white space (as Python's ``str.strip``)."""
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
+
+
+def strip_ws_regex(col: Column) -> Column:
+    """Regex form of :func:`strip_ws`, kept for expressions inside higher-order functions."""
     return F.regexp_replace(col, _STRIP_WS, "")
 
 
 def strip_quotes(col: Column) -> Column:
     """Remove leading and trailing double quotes."""
-    return F.regexp_replace(col, r'^"+|"+$', "")
+    return F.btrim(col, F.lit('"'))
 
 
 def is_canonical_msisdn(col: Column) -> Column:

@@ -118,12 +118,16 @@ def parse_lines(lines: DataFrame, formats: DataFrame) -> DataFrame:
 
 
 def mark_duplicates(parsed: DataFrame) -> DataFrame:
-    """VALID rows after the first row_number of their (import, number) become DUPLICATE."""
-    valid = parsed.filter(F.col("validation_status") == VALID)
-    w = Window.partitionBy("import_id", "normalized_msisdn").orderBy("row_number")
-    valid = valid.withColumn("validation_status", F.when(F.row_number().over(w) > 1, F.lit(DUPLICATE))
-                             .otherwise(F.lit(VALID)))
-    return valid.unionByName(parsed.filter(F.col("validation_status") != VALID))
+    """VALID rows after the first row_number of their (import, number) become DUPLICATE.
+
+    One window pass keyed by (import, number); rows without a number get a key of
+    their own, so rejected rows never gather in one partition.
+    """
+    key = F.coalesce(F.col("normalized_msisdn"), F.concat(F.lit("#"), F.col("row_number").cast("string")))
+    w = Window.partitionBy("import_id", key).orderBy("row_number")
+    later = (F.col("validation_status") == VALID) & (F.row_number().over(w) > 1)
+    return parsed.withColumn("validation_status",
+                             F.when(later, F.lit(DUPLICATE)).otherwise(F.col("validation_status")))
 
 
 def stage(lines: DataFrame) -> DataFrame:

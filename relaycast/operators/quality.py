@@ -20,7 +20,8 @@ PERCENT_LIMIT = 100.0001
 
 def normalize_values(values: DataFrame, column: str) -> DataFrame:
     """Every value of ``column`` (repeats kept) with its canonical number or rejection reason."""
-    return ms.with_normalized(values.select(F.col(column).alias("raw")), "raw", "msisdn", "reason")
+    out = ms.with_normalized(values.select(F.col(column).alias("raw")), "raw", "msisdn", "reason")
+    return out.select("raw", "msisdn", "reason")
 
 
 def subscriber_feed_profile(feed: DataFrame) -> DataFrame:
