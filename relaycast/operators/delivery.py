@@ -223,6 +223,56 @@ def run_transition_guard(runs: DataFrame, actions: tuple[str, ...] = tuple(RUN_T
                       F.coalesce(target, F.col("from_status")).alias("to_status"))
 
 
+def _set_status(runs: DataFrame, run_ids: DataFrame, from_statuses: tuple[str, ...], to_status: str,
+                extra: dict | None = None) -> DataFrame:
+    """Runs table with ``to_status`` applied to the selected runs currently in ``from_statuses``."""
+    chosen = run_ids.select("campaign_run_id").distinct().withColumn("_chosen", F.lit(True))
+    r = runs.join(small_side(chosen), "campaign_run_id", "left")
+    hit = F.coalesce(F.col("_chosen"), F.lit(False)) & F.col("status").isin(*from_statuses)
+    out = r.withColumn("_hit", hit).withColumn("status", F.when(F.col("_hit"), F.lit(to_status))
+                                                 .otherwise(F.col("status")))
+    for col, value in (extra or {}).items():
+        out = out.withColumn(col, F.when(F.col("_hit"), value).otherwise(F.col(col)))
+    return out.select(*runs.columns)
+
+
+def start_runs(runs: DataFrame, run_ids: DataFrame, at) -> DataFrame:
+    """READY runs become RUNNING; an earlier start time is kept."""
+    ts = F.lit(at).cast("timestamp")
+    return _set_status(runs, run_ids, RUN_TRANSITIONS["START"][0], "RUNNING",
+                       {"started_at": F.coalesce(F.col("started_at"), ts)})
+
+
+def cancel_runs(runs: DataFrame, run_ids: DataFrame, at) -> DataFrame:
+    """Stopped runs become CANCELLED with a completion time (no completion event)."""
+    return _set_status(runs, run_ids, RUN_TRANSITIONS["STOP"][0], "CANCELLED",
+                       {"completed_at": F.lit(at).cast("timestamp")})
+
+
+def resume_runs(runs: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """PAUSED runs become RUNNING again and lose their pause time."""
+    return _set_status(runs, run_ids, RUN_TRANSITIONS["RESUME"][0], "RUNNING",
+                       {"paused_at": F.lit(None).cast("timestamp")})
+
+
+def complete_runs(runs: DataFrame, completions: DataFrame) -> DataFrame:
+    """RUNNING runs with a completion row become COMPLETED at its ``completed_at``."""
+    done = completions.select("campaign_run_id", F.col("completed_at").alias("_done_at"))
+    r = runs.join(small_side(done), "campaign_run_id", "left")
+    hit = F.col("_done_at").isNotNull() & (F.col("status") == "RUNNING")
+    return (r.withColumn("completed_at", F.when(hit, F.col("_done_at")).otherwise(F.col("completed_at")))
+            .withColumn("status", F.when(hit, F.lit("COMPLETED")).otherwise(F.col("status")))
+            .select(*runs.columns))
+
+
+def queue_messages(messages: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """CREATED messages of the given runs become QUEUED."""
+    chosen = small_side(run_ids.select("campaign_run_id").distinct().withColumn("_chosen", F.lit(True)))
+    m = messages.join(chosen, "campaign_run_id", "left")
+    hit = F.coalesce(F.col("_chosen"), F.lit(False)) & (F.col("status") == "CREATED")
+    return m.withColumn("status", F.when(hit, F.lit("QUEUED")).otherwise(F.col("status"))).select(*messages.columns)
+
+
 def run_status_summary(messages: DataFrame) -> DataFrame:
     return messages.groupBy("campaign_run_id", "status").agg(F.count(F.lit(1)).alias("messages"))
 

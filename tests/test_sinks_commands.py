@@ -1,0 +1,80 @@
+"""Sinks, run lifecycle changes and the command-event stream, on small rows built here
+(numbers, names and templates are made up)."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import os
+import tempfile
+from types import SimpleNamespace
+
+from relaycast.operators import delivery as dl
+from relaycast.operators import ingest as ig
+from relaycast.sources import sinks
+from relaycast.streaming import commands
+from relaycast.streaming.sinks import wait
+
+LINES = "import_id long, import_kind string, file_name string, line_no long, line string"
+RUNS = ("campaign_run_id long, status string, channels array<string>, sender_id string, message_template string, "
+        "include_staff_notifications boolean, started_at timestamp, paused_at timestamp, completed_at timestamp")
+
+
+def test_version_commit_writes_members_then_manifest(spark):
+    lines = spark.createDataFrame([(101, "BASE", "a.csv", 1, "MSISDN,AGE"), (101, "BASE", "a.csv", 2, "0712345678,n/a"),
+                                   (101, "BASE", "a.csv", 3, "0712345679,40")], LINES)
+    members = ig.commit_base_versions(ig.stage(lines), lines)
+    out = tempfile.mkdtemp(prefix="relaycast-commit-")
+    manifest = sinks.commit_versions(members, f"{out}/members", f"{out}/manifest").collect()
+    assert [(r.base_version_id, r.member_count, r.unparseable_ages) for r in manifest] == [(101, 2, 1)]
+    sinks.commit_versions(members, f"{out}/members", f"{out}/manifest")
+    assert spark.read.parquet(f"{out}/members").count() == 2
+    current = sinks.current_versions(spark.read.parquet(f"{out}/manifest")).collect()
+    assert [(r.base_id, r.base_version_id) for r in current] == [(1, 101)]
+
+
+def test_run_lifecycle_changes(spark):
+    t = dt.datetime(2026, 11, 1, 9)
+    runs = spark.createDataFrame([
+        (1, "READY", ["SMS"], None, "x", False, None, None, None),
+        (2, "PAUSED", ["SMS"], None, "x", False, t, t, None),
+        (3, "COMPLETED", ["SMS"], None, "x", False, t, None, t),
+        (4, "RUNNING", ["SMS"], None, "x", False, t, None, None),
+    ], RUNS)
+    ids = spark.createDataFrame([(1,), (2,), (3,), (4,)], "campaign_run_id long")
+    started = {r.campaign_run_id: (r.status, r.started_at) for r in dl.start_runs(runs, ids, t).collect()}
+    assert started[1] == ("RUNNING", t) and started[3][0] == "COMPLETED" and started[4] == ("RUNNING", t)
+    resumed = {r.campaign_run_id: (r.status, r.paused_at) for r in dl.resume_runs(runs, ids).collect()}
+    assert resumed[2] == ("RUNNING", None)
+    cancelled = {r.campaign_run_id: r.status for r in dl.cancel_runs(runs, ids, t).collect()}
+    assert cancelled == {1: "CANCELLED", 2: "CANCELLED", 3: "COMPLETED", 4: "CANCELLED"}
+    done = spark.createDataFrame([(4, t), (3, t)], "campaign_run_id long, completed_at timestamp")
+    completed = {r.campaign_run_id: r.status for r in dl.complete_runs(runs, done).collect()}
+    assert completed[4] == "COMPLETED" and completed[1] == "READY"
+
+
+def test_started_runs_get_their_messages_once(spark):
+    runs = spark.createDataFrame([
+        (7, "READY", ["SMS", "IVR", "FAX"], None, "Hello", True, None, None, None),
+        (8, "READY", ["SMS"], "BRAND", "Hi", False, None, None, None),
+    ], RUNS)
+    audience = spark.createDataFrame([(7, "255700000001", True), (7, "255800000101", True), (7, "255700000002", False),
+                                      (8, "255700000003", True)],
+                                     "campaign_run_id long, customer_msisdn string, eligible boolean")
+    tables = SimpleNamespace(campaign_runs=runs, audience_members=audience)
+    base = tempfile.mkdtemp(prefix="relaycast-commands-")
+    os.makedirs(f"{base}/landing")
+    with open(f"{base}/landing/events-1.json", "w") as fh:
+        for ev in [{"event_type": "run.started", "campaign_run_id": 7},
+                   {"event_type": "run.started", "campaign_run_id": 7},
+                   {"event_type": "audience.requested", "campaign_run_id": 8}]:
+            fh.write(json.dumps(ev) + "\n")
+        fh.write("not json\n")
+    handler = commands.start_handler(tables, dl.channel_config(spark), ["255800000101", "255800000102"],
+                                     f"{base}/out")
+    wait(commands.start_command_stream(spark, f"{base}/landing", commands.RUN_STARTED, handler, f"{base}/ckpt"))
+    rows = sorted((r.customer_msisdn, r.channel, r.sender_id)
+                  for r in spark.read.parquet(f"{base}/out/messages").collect())
+    assert rows == [("255700000001", "IVR", "15723"), ("255700000001", "SMS", "15723"),
+                    ("255800000101", "IVR", "15723"), ("255800000101", "SMS", "15723"),
+                    ("255800000102", "IVR", "15723"), ("255800000102", "SMS", "15723")]
