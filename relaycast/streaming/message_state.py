@@ -22,8 +22,7 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
@@ -47,13 +46,14 @@ _STATE = StructType([
     StructField("attempt_count", IntegerType()), StructField("next_attempt_us", LongType()),
     StructField("updated_us", LongType()), StructField("snapshot_us", LongType()),
     StructField("applied_number", IntegerType()), StructField("retry_open", BooleanType()),
+    StructField("timer_ms", LongType()), StructField("seen", StringType()),
 ])
-_SEEN = StructType([StructField("attempt_number", IntegerType()), StructField("attempted_us", LongType())])
+# Seen attempt keys are kept inside the value state as "number:micros" items separated by
+# ";" (a handful per message), so one state read and one write cover a whole batch.
 
 
-def _frame(records: list[dict]) -> pd.DataFrame:
-    # Object columns keep Python ints and None as they are; Arrow types them from the schema.
-    return pd.DataFrame({c: pd.Series([r.get(c) for r in records], dtype=object) for c in _EVENT_COLUMNS})
+def _rows(records: list[dict]):
+    return [Row(**{c: r.get(c) for c in _EVENT_COLUMNS}) for r in records]
 
 
 def _backoff_us(attempt_number: int) -> int:
@@ -72,7 +72,7 @@ def _next_status(outcome: str, attempt_number: int, max_attempts: int) -> str:
 
 
 def _none_if_nan(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NA:
+    if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
     return v
 
@@ -86,22 +86,29 @@ class MessageStateProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.state = handle.getValueState("message", _STATE)
-        self.seen = handle.getListState("seen", _SEEN)
 
     # state helpers ----------------------------------------------------------------
     def _load(self) -> dict | None:
-        if not self.state.exists():
+        value = self.state.get()
+        if value is None:
             return None
-        return dict(zip([f.name for f in _STATE.fields], self.state.get()))
+        return dict(zip([f.name for f in _STATE.fields], value))
 
     def _save(self, s: dict) -> None:
         self.state.update(tuple(s[f.name] for f in _STATE.fields))
 
     def _arm_retry_timer(self, s: dict) -> None:
-        for t in list(self.handle.listTimers()):
-            self.handle.deleteTimer(t)
+        """Keep exactly one timer at the open retry time (touching timers only on change)."""
+        want = None
         if s["status"] == "RETRYING" and s["next_attempt_us"] is not None and s["retry_open"]:
-            self.handle.registerTimer(-(-s["next_attempt_us"] // 1000))
+            want = -(-s["next_attempt_us"] // 1000)
+        if want == s["timer_ms"]:
+            return
+        if s["timer_ms"] is not None:
+            self.handle.deleteTimer(s["timer_ms"])
+        if want is not None:
+            self.handle.registerTimer(want)
+        s["timer_ms"] = want
 
     def _retry_event(self, key: int, s: dict) -> dict:
         return {"kind": "retry", "message_id": key, "campaign_run_id": s["campaign_run_id"],
@@ -109,32 +116,32 @@ class MessageStateProcessor(StatefulProcessor):
                 "next_attempt_us": s["next_attempt_us"], "updated_us": s["updated_us"]}
 
     # callbacks ----------------------------------------------------------------------
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        row = initialState
         nxt = _none_if_nan(row["next_attempt_us"])
         s = {"campaign_run_id": int(row["campaign_run_id"]), "customer_msisdn": row["customer_msisdn"],
              "channel": row["channel"], "status": row["status"], "attempt_count": int(row["attempt_count"]),
              "next_attempt_us": None if nxt is None else int(nxt), "updated_us": int(row["updated_us"]),
              "snapshot_us": int(row["updated_us"]), "applied_number": -1,
-             "retry_open": row["status"] == "RETRYING" and nxt is not None}
-        self._save(s)
+             "retry_open": row["status"] == "RETRYING" and nxt is not None, "timer_ms": None, "seen": ""}
         self._arm_retry_timer(s)
+        self._save(s)
 
     def handleInputRows(self, key, rows, timerValues):
         message_id = int(key[0])
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(["received_us", "attempt_id"])
+        arrived = sorted(rows, key=lambda r: (r["received_us"], r["attempt_id"]))
         s = self._load()
         if s is None:
             return  # an attempt for a message this stream does not know
-        seen = {(int(a), int(b)) for a, b in self.seen.get()}
+        seen = {tuple(int(v) for v in item.split(":")) for item in (s["seen"] or "").split(";") if item}
         events = []
-        for n, at, outcome, before in zip(pdf["attempt_number"].tolist(), pdf["attempted_us"].tolist(),
-                                          pdf["dispatch_outcome"].tolist(), pdf["event_before_us"].tolist()):
-            n, at = int(n), int(at)
+        for r in arrived:
+            n, at, outcome, before = (int(r["attempt_number"]), int(r["attempted_us"]), r["dispatch_outcome"],
+                                      r["event_before_us"])
             if (n, at) in seen:
                 continue  # a re-delivered copy
             seen.add((n, at))
-            self.seen.appendValue((n, at))
+            s["seen"] = f"{s['seen']};{n}:{at}" if s["seen"] else f"{n}:{at}"
             events.append({"kind": "attempt", "message_id": message_id, "campaign_run_id": s["campaign_run_id"],
                            "customer_msisdn": s["customer_msisdn"], "channel": s["channel"], "attempt_number": n,
                            "attempted_us": at, "dispatch_outcome": outcome})
@@ -161,18 +168,18 @@ class MessageStateProcessor(StatefulProcessor):
                 events.append({"kind": "update", **base})
                 if s["status"] == "DEAD" and old["status"] != "DEAD":
                     events.append({"kind": "dead", **base, "dispatch_outcome": outcome})
-        self._save(s)
         self._arm_retry_timer(s)
-        if events:
-            yield _frame(events)
+        self._save(s)
+        yield from _rows(events)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         s = self._load()
         if s is None or not (s["status"] == "RETRYING" and s["retry_open"]):
             return
         s["retry_open"] = False
+        s["timer_ms"] = None
         self._save(s)
-        yield _frame([self._retry_event(int(key[0]), s)])
+        yield from _rows([self._retry_event(int(key[0]), s)])
 
     def close(self) -> None:
         pass
@@ -258,7 +265,7 @@ def start_message_state_stream(spark: SparkSession, landing: str, attempts_schem
             raise first.exception()
     stamped = (spark.readStream.schema(STAMPED_SCHEMA).parquet(f"{out_dir}/stamped/*/*.parquet")
                .withWatermark("attempted_at", "0 seconds"))
-    out = stamped.groupBy("message_id").transformWithStateInPandas(
+    out = stamped.groupBy("message_id").transformWithState(
         MessageStateProcessor(max_attempts), EVENT_SCHEMA, "append", "EventTime",
         initialState=_initial_state(messages))
     writer = out.writeStream.foreachBatch(batch_folder_writer(f"{out_dir}/events")).option(

@@ -12,8 +12,7 @@ completed twice. Runs that are already complete in the snapshot are reported by
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -40,29 +39,24 @@ class RunCompletionProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("run", _STATE)
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        messages, pending = int(row["messages"]), int(row["pending"])
-        last = row["last_us"]
-        last = None if pd.isna(last) else int(last)
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        messages, pending = int(initialState["messages"]), int(initialState["pending"])
+        last = initialState["last_us"]
+        last = None if last is None else int(last)
         self.state.update((messages, pending, last, messages > 0 and pending == 0))
 
     def handleInputRows(self, key, rows, timerValues):
-        if not self.state.exists():
+        value = self.state.get()
+        if value is None:
             return  # not a running run, or already completed and closed
-        messages, pending, last, emitted = self.state.get()
-        for pdf in rows:
-            new_p = pdf["status"].isin(self.pending).astype("int64")
-            old_p = pdf["old_status"].isin(self.pending).astype("int64")
-            pending += int((new_p - old_p).sum())
-            top = pdf["updated_us"].max()
-            if not pd.isna(top):
-                last = int(top) if last is None else max(last, int(top))
+        messages, pending, last, emitted = value
+        for r in rows:
+            pending += int(r["status"] in self.pending) - int(r["old_status"] in self.pending)
+            if r["updated_us"] is not None:
+                last = r["updated_us"] if last is None else max(last, r["updated_us"])
         if not emitted and messages > 0 and pending == 0:
             self.state.clear()
-            yield pd.DataFrame({"campaign_run_id": pd.Series([int(key[0])], dtype=object),
-                                "messages": pd.Series([messages], dtype=object),
-                                "completed_us": pd.Series([last], dtype=object)})
+            yield Row(campaign_run_id=int(key[0]), messages=messages, completed_us=last)
             return
         self.state.update((messages, pending, last, emitted))
 
@@ -94,7 +88,7 @@ def start_run_completion_stream(spark: SparkSession, events_glob: str, messages:
     updates = (spark.readStream.schema(EVENT_SCHEMA).parquet(events_glob)
                .filter(F.col("kind") == "update").select("campaign_run_id", "status", "old_status", "updated_us"))
     init = _running_counts(messages, runs).groupBy("campaign_run_id")
-    out = updates.groupBy("campaign_run_id").transformWithStateInPandas(
+    out = updates.groupBy("campaign_run_id").transformWithState(
         RunCompletionProcessor(), COMPLETION_SCHEMA, "append", "None", initialState=init)
     writer = out.writeStream.foreachBatch(batch_folder_writer(f"{out_dir}/completions")).option(
         "checkpointLocation", checkpoint)
