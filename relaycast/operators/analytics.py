@@ -16,6 +16,8 @@ from relaycast.functions.gateway import PENDING_STATUSES
 from relaycast.operators.joins import small_side
 
 HIGHLY_ENGAGED_MIN_MESSAGES = 6  # more than five human messages in the window
+# Doctor-discovery event kinds: a provider shown to the customer, a provider viewed.
+PROVIDER_EVENT_KINDS = ("APPEARANCE", "IMPRESSION")
 PIVOT_STATUSES = ("QUEUED", "SUBMITTING", "SENT", "RETRYING", "DEAD", "FAILED_UNCONFIRMED", "CANCELLED")
 
 
@@ -167,7 +169,8 @@ def active_days_histogram(per_user: DataFrame) -> DataFrame:
 
 def provider_engagement(activity: DataFrame, audience: DataFrame, runs: DataFrame, as_of) -> DataFrame:
     """Audience customers with a provider appearance or impression inside the run window."""
-    events = activity.filter(F.col("customer_msisdn").isNotNull()).groupBy(
+    events = activity.filter(F.col("customer_msisdn").isNotNull()
+                             & F.col("activity_kind").isin(*PROVIDER_EVENT_KINDS)).groupBy(
         "customer_msisdn", "occurred_at").agg(F.count(F.lit(1)).alias("_n"))
     win = small_side(run_windows(runs, as_of))
     aud = eligible_audience(audience).select("campaign_run_id", "customer_msisdn")

@@ -195,7 +195,7 @@ with w as (select campaign_run_id, coalesce(started_at, timestamptz '2026-12-01
 a as (select campaign_run_id, customer_msisdn from audience_members where eligible),
 e as (select a.campaign_run_id, a.customer_msisdn, count(*) as n
       from a join w using (campaign_run_id) join provider_activity p on p.customer_msisdn = a.customer_msisdn
-      where p.occurred_at between w.t0 and w.t1 group by 1, 2),
+      where p.occurred_at between w.t0 and w.t1 and p.activity_kind in ('APPEARANCE', 'IMPRESSION') group by 1, 2),
 s as (select campaign_run_id, count(*) as audience_size from a group by 1),
 g as (select campaign_run_id, count(*) as engaged_count, sum(n) as total_events from e group by 1)
 select r.campaign_run_id, coalesce(audience_size, 0) as audience_size, coalesce(engaged_count, 0) as engaged_count,
