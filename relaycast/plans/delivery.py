@@ -199,3 +199,14 @@ rows as (select a.campaign_run_id, a.customer_msisdn, rc.channel, rc.message_tem
 select campaign_run_id, customer_msisdn, channel, 'QUEUED' as status, 0::int as attempt_count,
   message_template as message_body, sender_id from rows
 """
+
+DEAD_LETTER_MESSAGES_SQL = """
+with s as (""" + APPLY_ATTEMPT_OUTCOMES_SQL + """),
+l as (select message_id, arg_max(struct_pack(http_status, response_body), struct_pack(attempted_at, attempt_number))
+        as l from message_attempts group by 1),
+o as (select message_id, """ + _LATEST_OUTCOME_SQL + """ as final_outcome from l)
+select s.message_id, s.campaign_run_id, m.customer_msisdn, s.channel,
+  'campaign.dispatch.' || lower(s.channel) || '.dlq' as topic, m.customer_msisdn as key, o.final_outcome
+from s join messages m using (message_id) left join o using (message_id)
+where s.status = 'DEAD'
+"""

@@ -54,3 +54,26 @@ def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_file_detection(spark: SparkSession, folder: str) -> DataFrame:
     return ig.duplicate_files(Tables(spark, folder).contact_lines)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own names).
+
+# Python's str.isspace set, spelled out for RE2.
+_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+LANDING_INVENTORY_SQL = """
+select import_id, max(file_name) as file_name, max(import_kind) as import_kind,
+  case when contains(max(file_name), '.') then upper(split_part(max(file_name), '.', -1)) else '' end as format,
+  count(*) as lines, sum(strlen(line) + 1)::bigint as bytes,
+  count(*) filter (where regexp_replace(line, '""" + _WS + """', '', 'g') = '') as blank_lines
+from contact_lines group by import_id
+"""
+
+DUPLICATE_FILE_DETECTION_SQL = """
+with h as (select import_id, sha256(string_agg(line, chr(10) order by line_no)) as content_hash
+           from contact_lines group by import_id)
+select import_id, content_hash,
+  case when min(import_id) over (partition by content_hash) < import_id
+       then min(import_id) over (partition by content_hash) end as duplicate_of
+from h
+"""

@@ -7,6 +7,7 @@ import pytest
 from relaycast.plans import analytics as pa
 from relaycast.plans import audience as pu
 from relaycast.plans import delivery as pd_
+from relaycast.plans import ingest as pi
 from relaycast.plans import quality as pq
 from tests.conftest import assert_same_rows, duck
 
@@ -35,6 +36,9 @@ CASES = [
     (pd_.run_status_summary, pd_.RUN_STATUS_SUMMARY_SQL),
     (pd_.run_transition_guard, pd_.RUN_TRANSITION_GUARD_SQL),
     (pd_.materialize_run_messages, pd_.MATERIALIZE_RUN_MESSAGES_SQL),
+    (pd_.dead_letter_messages, pd_.DEAD_LETTER_MESSAGES_SQL),
+    (pi.landing_inventory, pi.LANDING_INVENTORY_SQL),
+    (pi.duplicate_file_detection, pi.DUPLICATE_FILE_DETECTION_SQL),
     (pu.eligibility_funnel, pu.ELIGIBILITY_FUNNEL_SQL),
     (pu.eligible_by_zone, pu.ELIGIBLE_BY_ZONE_SQL),
     (pu.candidate_exclusion_reasons, pu.CANDIDATE_EXCLUSION_REASONS_SQL),
