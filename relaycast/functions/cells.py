@@ -55,11 +55,6 @@ def split_cells(line: Column, delimiter: Column | str) -> Column:
     return F.when(delimiter == "\t", _split_one(line, "\t")).otherwise(_split_one(line, ","))
 
 
-def trimmed_cells(line: Column, delimiter: Column | str) -> Column:
-    """Cells with Unicode white space stripped from both ends."""
-    return F.transform(split_cells(line, delimiter), strip_ws)
-
-
 def first_cell(line: Column) -> Column:
     """First comma-separated cell, unquoted and untrimmed (used to sniff headers)."""
     return F.get(split_cells(line, ","), 0)

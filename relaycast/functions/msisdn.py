@@ -68,9 +68,3 @@ def with_normalized(df, raw: str, msisdn: str = "msisdn", reason: str = "reason"
     out = out.withColumn(reason, why)
     out = out.withColumn(msisdn, F.when(F.col(reason).isNull(), F.col("_nm_cand")))
     return out.drop("_nm_value", "_nm_digits", "_nm_cand")
-
-
-def normalize_struct(raw: Column) -> Column:
-    """``struct(msisdn, reason)`` form of :func:`normalize`, for use in one projection."""
-    msisdn, reason = normalize(raw)
-    return F.struct(msisdn.alias("msisdn"), reason.alias("reason"))

@@ -33,11 +33,6 @@ def strip_ws(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
-def strip_ws_regex(col: Column) -> Column:
-    """Regex form of :func:`strip_ws`, kept for expressions inside higher-order functions."""
-    return F.regexp_replace(col, _STRIP_WS, "")
-
-
 def strip_quotes(col: Column) -> Column:
     """Remove leading and trailing double quotes."""
     return F.btrim(col, F.lit('"'))
@@ -46,7 +41,3 @@ def strip_quotes(col: Column) -> Column:
 def is_canonical_msisdn(col: Column) -> Column:
     """True when the text is exactly 255 plus nine ASCII digits (null stays null)."""
     return col.rlike(CANONICAL_MSISDN)
-
-
-def blank_to_null(col: Column) -> Column:
-    return F.when(col == "", F.lit(None).cast("string")).otherwise(col)

@@ -98,7 +98,3 @@ def prefix_bucket_slice(pool: DataFrame, group_cols: list[str], key: str, bounds
     rows = rows.withColumn(rank_col, F.col("_bstart") + F.row_number().over(wr))
     return rows.filter((F.col(rank_col) > F.col("lo")) & (F.col(rank_col) <= F.col("hi"))).drop(
         "_bucket", "_bstart", "lo", "hi")
-
-
-def pool_sizes(pool: DataFrame, group_cols: list[str]) -> DataFrame:
-    return pool.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))

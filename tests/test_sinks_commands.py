@@ -78,3 +78,24 @@ def test_started_runs_get_their_messages_once(spark):
     assert rows == [("255700000001", "IVR", "15723"), ("255700000001", "SMS", "15723"),
                     ("255800000101", "IVR", "15723"), ("255800000101", "SMS", "15723"),
                     ("255800000102", "IVR", "15723"), ("255800000102", "SMS", "15723")]
+
+
+def test_insert_ignore_topics_and_partition_overwrite(spark):
+    new = spark.createDataFrame([(7, "255700000001", "SMS", "a"), (7, "255700000001", "SMS", "b"),
+                                 (7, "255700000002", "SMS", "c")],
+                                "campaign_run_id long, customer_msisdn string, channel string, body string")
+    existing = spark.createDataFrame([(7, "255700000002", "SMS")],
+                                     "campaign_run_id long, customer_msisdn string, channel string")
+    keys = ["campaign_run_id", "customer_msisdn", "channel"]
+    added = dl.insert_ignore(new, existing, keys).collect()
+    assert [(r.customer_msisdn, r.channel) for r in added] == [("255700000001", "SMS")]
+    out = tempfile.mkdtemp(prefix="relaycast-sinks-")
+    records = spark.createDataFrame([("campaign.dispatch.sms", "255700000001", '{"message_id": 1}')],
+                                    "topic string, key string, value string")
+    sinks.write_topic_records(records, f"{out}/topics")
+    assert [r.key for r in spark.read.json(f"{out}/topics/topic=campaign.dispatch.sms").collect()] == ["255700000001"]
+    first = spark.createDataFrame([(1, 10), (2, 20)], "campaign_run_id long, sent long")
+    sinks.store_rollups(first, f"{out}/rollups")
+    sinks.store_rollups(spark.createDataFrame([(2, 25)], "campaign_run_id long, sent long"), f"{out}/rollups")
+    stored = sorted((int(r.campaign_run_id), r.sent) for r in spark.read.parquet(f"{out}/rollups").collect())
+    assert stored == [(1, 10), (2, 25)]
