@@ -39,9 +39,7 @@ def message_status_counts(messages: DataFrame) -> DataFrame:
 
 def approx_customers_messaged(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per run and over all runs (null run)."""
-    per = messages.rollup("campaign_run_id").agg(
-        F.approx_count_distinct("customer_msisdn", rsd).alias("customers"),
-        F.grouping("campaign_run_id").alias("_g"))
+    per = messages.rollup("campaign_run_id").agg(F.approx_count_distinct("customer_msisdn", rsd).alias("customers"))
     return per.select("campaign_run_id", F.col("customers").cast("long"))
 
 
