@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from relaycast.functions.text import strip_ws
 
 _QUOTED_BODY = r'"(?:[^"]|"")*+'
 
