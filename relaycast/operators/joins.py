@@ -17,13 +17,24 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+_PERSISTED: list[DataFrame] = []
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when its row count is within the limit.
 
     The side is persisted first, so the size check materialises it once and the
-    join reuses it. Larger inputs are returned unmarked, so the planner falls back
-    to a shuffle join (and adaptive execution may still broadcast from runtime
+    join reuses it; :func:`release_checked_sides` frees these copies once the jobs
+    that use them have run. Larger inputs are returned unmarked, so the planner falls
+    back to a shuffle join (and adaptive execution may still broadcast from runtime
     statistics).
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(kept)
     return F.broadcast(kept) if fits_broadcast(kept, max_rows) else kept
+
+
+def release_checked_sides() -> None:
+    """Unpersist every side persisted by :func:`small_side` so far (call after the jobs ran)."""
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist()
