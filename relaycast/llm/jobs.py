@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaycast.llm import copies, mixing, sharding, simhash
+from relaycast.llm import byte_bpe, copies, language, licenses, mixing, neighbours, outliers, sharding, simhash
 from relaycast.sources.tables import read_table
 
 
@@ -34,3 +37,54 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "row_number")
+
+
+def _remainder(divisor: int):
+    """The rest that the CRC-32 of a document's id leaves, which splits documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def token_digests(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its token ids and of the text they decode to."""
+    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks = Path(path).read_bytes()
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks).select("doc_id", "ids"), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. One fold in four is held out of the fit, to measure accuracy on."""
+    docs = read_table(spark, folder, "documents")
+    held_out = _remainder(4) == 2
+    model = language.fit(docs.filter(~held_out))
+    return language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in each document: counts, first and last place and labels."""
+    found = licenses.scan(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    base, near = F.transform("phrases", lambda x: x["label"]), F.transform("notices", lambda x: x["label"])
+    places = F.transform("phrases", lambda x: x["word"])
+    similarity = F.array_max(F.transform("notices", lambda x: x["similarity"]))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, near)), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(similarity, F.lit(0.0))).alias("score"), "notices")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality as its nearest labelled texts vote. One fold in three is held out of the fit."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _remainder(3) == 1
+    space = neighbours.fit(docs, read_table(spark, folder, "labels").filter(~held_out), "quality")
+    voted = neighbours.scored(docs.withColumn("held_out", held_out), space)
+    return voted.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics and whether it is kept, by fixed limits and by distance from its like."""
+    return outliers.judge(read_table(spark, folder, "documents"))
