@@ -19,6 +19,7 @@ needs no encoding at all, and after an edit only the pieces around it are encode
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -37,7 +38,7 @@ from relaycast.session import ship_library
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(SPLIT)
 _SPACE_RUN = regex.compile(r" \s")
-_REMEMBERED = 1 << 19  # entries of an encoder's cache before it starts anew
+_REMEMBERED = 1 << 18  # entries of an encoder's cache before it starts anew
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -52,7 +53,7 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
-        self.may_follow = lru_cache(1 << 19)(self._may_follow)
+        self.may_follow = lru_cache(1 << 17)(self._may_follow)
         self.halves = lru_cache(None)(self._halves)
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
@@ -198,7 +199,7 @@ class Encoder:
         return edited, changed
 
 
-def _batches(texts: Iterable[str], most: int = 1 << 22) -> Iterator[list[str]]:
+def _batches(texts: Iterable[str], most: int = 1 << 20) -> Iterator[list[str]]:
     """The texts in lists of about ``most`` characters; a longer text is a list of its own."""
     batch, size = [], 0
     for text in texts:
@@ -220,6 +221,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids")
 
     @F.pandas_udf("array<int>")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        gc.disable()  # the caches have no cycles, and passing over them again and again costs much time
         encoder = Encoder(Vocabulary(read_ranks(ranks)))
         for series in batches:
             yield pd.Series([x for some in _batches(t or "" for t in series) for x in encoder.encode_all(some)],
