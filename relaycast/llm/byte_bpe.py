@@ -19,7 +19,7 @@ needs no encoding at all, and after an edit only the pieces around it are encode
 from __future__ import annotations
 
 import base64
-import gc
+import hashlib
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -208,7 +208,8 @@ def _batches(texts: Iterable[str], most: int = 1 << 20) -> Iterator[list[str]]:
             batch, size = [], 0
         batch.append(text)
         size += len(text)
-    yield batch
+    if batch:
+        yield batch
 
 
 def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -221,7 +222,6 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids")
 
     @F.pandas_udf("array<int>")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        gc.disable()  # the caches have no cycles, and passing over them again and again costs much time
         encoder = Encoder(Vocabulary(read_ranks(ranks)))
         for series in batches:
             yield pd.Series([x for some in _batches(t or "" for t in series) for x in encoder.encode_all(some)],
@@ -230,6 +230,32 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids")
     return docs.withColumn(ids, tokens(F.col(text)))
 
 
+def digests(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """Add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``: a check of encoding and decoding on every text.
+
+    The first digest is of the decimal ids joined by commas, the second of the bytes that the
+    ids decode to. Ids stay within the task, so no more than the digests are sent back. Null
+    counts as the empty text.
+    """
+    ship_library(docs.sparkSession)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def summed_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(Vocabulary(read_ranks(ranks)))
+        token = encoder.vocabulary.tokens.__getitem__
+
+        def row(ids: list[int]) -> tuple[int, str, str]:
+            return (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                    hashlib.sha256(b"".join(map(token, ids))).hexdigest())
+
+        for series in batches:
+            yield pd.DataFrame([row(ids.tolist()) for some in _batches(t or "" for t in series)
+                                for ids in encoder.encode_all(some)], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rest = [c for c in docs.columns if c not in ("n_tokens", "ids_sha256", "decoded_sha256")]
+    return docs.withColumn("_digests", summed_up(F.col(text))).select(*rest, "_digests.*")
+
+
 def decode(docs: DataFrame, ranks: bytes, ids: str = "ids", data: str = "data") -> DataFrame:
     """Add ``data``, the bytes that the token ids stand for; null ids give no bytes.
 

@@ -49,10 +49,7 @@ def token_digests(spark: SparkSession, folder: str, ranks_file: str | None = Non
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = Path(path).read_bytes()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks).select("doc_id", "ids"), ranks)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                          F.sha2("data", 256).alias("decoded_sha256"))
+    return byte_bpe.digests(docs, ranks).drop("text")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
