@@ -36,13 +36,13 @@ def trailing_throughput(attempts: DataFrame, messages: DataFrame, as_of=None,
     ``as_of`` defaults to the newest attempt in the log."""
     spark = attempts.sparkSession
     if as_of is None:
-        bound = attempts.agg(F.max("attempted_at").alias("_as_of"))
+        newest = attempts.agg(F.unix_micros(F.max("attempted_at"))).first()[0]
     else:
-        bound = spark.range(1).select(F.lit(as_of).cast("timestamp").alias("_as_of"))
-    bound = bound.withColumn("_lo", F.timestamp_micros(F.unix_micros("_as_of") - window_seconds * 1_000_000))
-    bound = bound.withColumn("_k", F.lit(1))
-    recent = (attempts.select(*ATTEMPT_KEY).withColumn("_k", F.lit(1)).join(F.broadcast(bound), "_k")
-              .filter((F.col("attempted_at") > F.col("_lo")) & (F.col("attempted_at") <= F.col("_as_of")))
+        newest = spark.range(1).select(F.unix_micros(F.lit(as_of).cast("timestamp"))).first()[0]
+    # As literals, the bounds reach the scan, which skips all older rows.
+    until = F.timestamp_micros(F.lit(newest).cast("long"))
+    after = F.timestamp_micros(F.lit(None if newest is None else newest - window_seconds * 1_000_000).cast("long"))
+    recent = (attempts.select(*ATTEMPT_KEY).filter((F.col("attempted_at") > after) & (F.col("attempted_at") <= until))
               .select(*ATTEMPT_KEY).distinct()
               .join(messages.select("message_id", "channel"), "message_id"))
     per = recent.rollup("channel").agg(F.count(F.lit(1)).alias("attempts"), F.grouping("channel").alias("_g"))

@@ -1,9 +1,10 @@
 """Continuous contact-file landing: stage files as their lines arrive.
 
-Each micro-batch holds whole files (a file may be delivered again later). The batch
-is staged with the same operator as the batch job and written with dynamic
-partition overwrite on ``import_id``, so a redelivered file replaces its rows and a
-re-run micro-batch rewrites the same partitions. A per-import summary is written
+A file's lines may arrive in several micro-batches, and may be delivered again. Each
+batch first stores its lines, then stages every import it touches from all lines that
+have landed so far, with the same operator as the batch job. Rows are written with
+dynamic partition overwrite on ``import_id``, so a re-run micro-batch rewrites the same
+partitions. A per-import summary is written
 the same way whenever a file is staged.
 """
 
@@ -14,11 +15,18 @@ from pyspark.sql import functions as F
 
 from relaycast.operators import ingest as ig
 from relaycast.session import ship_library
+from relaycast.streaming.sinks import batch_folder_writer, read_batches
 
 
 def _stage_batch(out_dir: str):
+    store = batch_folder_writer(f"{out_dir}/lines")
+
     def handle(lines: DataFrame, batch_id: int) -> None:
-        lines = lines.dropDuplicates(["import_id", "line_no"])
+        store(lines, batch_id)
+        touched = lines.select("import_id").distinct()
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in lines.schema)
+        landed = read_batches(lines.sparkSession, f"{out_dir}/lines", schema).drop("batch")
+        lines = landed.join(touched, "import_id", "left_semi").dropDuplicates(["import_id", "line_no"])
         staged = ig.stage(lines).persist()
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("import_id").parquet(f"{out_dir}/staging"))

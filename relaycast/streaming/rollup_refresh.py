@@ -12,6 +12,7 @@ from relaycast.operators import analytics as an
 from relaycast.operators.joins import small_side
 from relaycast.streaming.message_state import final_message_state, read_events
 from relaycast.streaming.run_completion import COMPLETION_SCHEMA
+from relaycast.streaming.sinks import read_batches
 
 REFRESH_COLUMNS = ["campaign_run_id", "sent", "dead", "failed_unconfirmed", "success_rate", "apu", "hgu",
                    "engaged_count"]
@@ -29,12 +30,13 @@ def refresh_rollups(completions: DataFrame, runs: DataFrame, audience: DataFrame
     return an.run_analytics_rollup(closed, aud, scoped, chat_history, activity, as_of)
 
 
-def start_rollup_refresh_stream(spark: SparkSession, completions_glob: str, events_dir: str, runs: DataFrame,
+def start_rollup_refresh_stream(spark: SparkSession, completions_glob: str, state_dir: str, runs: DataFrame,
                                 audience: DataFrame, messages: DataFrame, chat_history: DataFrame,
                                 activity: DataFrame, as_of, out_dir: str, checkpoint: str,
                                 available_now: bool = True):
+    """``state_dir`` is the output folder of the message-state stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = final_message_state(messages, read_events(spark, events_dir))
+        state = final_message_state(messages, read_events(spark, state_dir))
         rows = refresh_rollups(batch, runs, audience, state, chat_history, activity, as_of)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("campaign_run_id").parquet(f"{out_dir}/rollups"))
@@ -53,11 +55,4 @@ ROLLUP_SCHEMA = (
 
 def read_rollups(spark: SparkSession, out_dir: str) -> DataFrame:
     """Stored rollups (empty when no run has completed yet)."""
-    import os
-
-    path = f"{out_dir}/rollups"
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
-        return spark.createDataFrame([], ROLLUP_SCHEMA).select(*an.ROLLUP_COLUMNS)
-    r = spark.read.schema(ROLLUP_SCHEMA).parquet(path)
-    return r.select(*an.ROLLUP_COLUMNS)
+    return read_batches(spark, f"{out_dir}/rollups", ROLLUP_SCHEMA).select(*an.ROLLUP_COLUMNS)

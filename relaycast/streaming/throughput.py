@@ -1,9 +1,9 @@
 """Rolling per-channel send rate: attempts in every sliding five-second window that
 advances by one second, from the distinct attempts of the message-state stream.
 
-Windows are ``[end - 5 s, end)`` with ``end`` on whole UTC seconds. The watermark
-delay bounds how late an attempt may arrive and still be counted; the sink keeps
-the latest count of every window (update mode), so late rows correct earlier rows.
+Windows are ``[end - 5 s, end)`` with ``end`` on whole UTC seconds. Each micro-batch
+writes its own counts per window, and readers add them up. No state is kept between
+batches, and an attempt counts however late it arrives.
 """
 
 from __future__ import annotations
@@ -21,22 +21,24 @@ WINDOW_SCHEMA = "channel string, window_end timestamp, attempts long"
 
 
 def start_rolling_throughput_stream(spark: SparkSession, events_glob: str, out_dir: str, checkpoint: str,
-                                    lateness: str = "1 day", available_now: bool = True):
+                                    available_now: bool = True):
     attempts = (spark.readStream.schema(EVENT_SCHEMA).parquet(events_glob)
                 .filter(F.col("kind") == "attempt")
-                .select("channel", F.timestamp_micros("attempted_us").alias("attempted_at"))
-                .withWatermark("attempted_at", lateness))
-    counts = attempts.groupBy(F.window("attempted_at", WINDOW, SLIDE).alias("w"), "channel").agg(
-        F.count(F.lit(1)).alias("attempts"))
-    out = counts.select("channel", F.col("w.end").alias("window_end"), "attempts")
-    writer = out.writeStream.outputMode("update").foreachBatch(batch_folder_writer(f"{out_dir}/windows")).option(
-        "checkpointLocation", checkpoint)
+                .select("channel", F.timestamp_micros("attempted_us").alias("attempted_at")))
+    write = batch_folder_writer(f"{out_dir}/windows")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("attempted_at", WINDOW, SLIDE).alias("w"), "channel").agg(
+            F.count(F.lit(1)).alias("attempts"))
+        write(counts.select("channel", F.col("w.end").alias("window_end"), "attempts"), batch_id)
+
+    writer = attempts.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
 def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest count per (channel, window_end) with ``rate`` = attempts / 5."""
+    """Attempts of all batches per (channel, window_end) with ``rate`` = attempts / 5."""
     w = read_batches(spark, f"{out_dir}/windows", WINDOW_SCHEMA)
-    latest = w.groupBy("channel", "window_end").agg(F.max_by("attempts", "batch").alias("attempts"))
-    return latest.select("channel", "window_end", "attempts", (F.col("attempts") / WINDOW_SECONDS).alias("rate"))
+    total = w.groupBy("channel", "window_end").agg(F.sum("attempts").alias("attempts"))
+    return total.select("channel", "window_end", "attempts", (F.col("attempts") / WINDOW_SECONDS).alias("rate"))

@@ -9,10 +9,13 @@ import os
 import tempfile
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from relaycast.operators import delivery as dl
 from relaycast.operators import ingest as ig
 from relaycast.sources import sinks
-from relaycast.streaming import commands
+from relaycast.sources.tables import Tables
+from relaycast.streaming import commands, landing, throughput
 from relaycast.streaming.sinks import wait
 
 LINES = "import_id long, import_kind string, file_name string, line_no long, line string"
@@ -99,3 +102,60 @@ def test_insert_ignore_topics_and_partition_overwrite(spark):
     sinks.store_rollups(spark.createDataFrame([(2, 25)], "campaign_run_id long, sent long"), f"{out}/rollups")
     stored = sorted((int(r.campaign_run_id), r.sent) for r in spark.read.parquet(f"{out}/rollups").collect())
     assert stored == [(1, 10), (2, 25)]
+
+
+def test_repeated_start_leaves_messages_alone(spark):
+    runs = spark.createDataFrame([(7, "READY", ["SMS"], None, "Hello", False, None, None, None)], RUNS)
+    audience = spark.createDataFrame([(7, "255700000001", True), (7, "255700000002", True)],
+                                     "campaign_run_id long, customer_msisdn string, eligible boolean")
+    sent = spark.createDataFrame([(7, "255700000002", "SMS")], "campaign_run_id long, customer_msisdn string, channel string")
+    out = tempfile.mkdtemp(prefix="relaycast-commands-")
+    handle = commands.start_handler(SimpleNamespace(campaign_runs=runs, audience_members=audience),
+                                    dl.channel_config(spark), [], out, existing=sent)
+    event = spark.createDataFrame([(7,)], "campaign_run_id long")
+    for batch in (0, 1, 1, 2):
+        handle(event, batch)
+    assert [r.customer_msisdn for r in spark.read.parquet(f"{out}/messages").collect()] == ["255700000001"]
+
+
+def test_audience_requests_go_on_from_the_stored_cursor(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    first = tables.campaign_runs.filter("zone_quota_mode = 'PERCENT'").orderBy("campaign_run_id").limit(1)
+    runs = first.unionByName(first.withColumn("campaign_run_id", F.lit(990).cast("long"))
+                             .withColumn("run_date", F.date_add("run_date", 1))).withColumn("daily_target", F.lit(20).cast("long"))
+    ids = sorted(r.campaign_run_id for r in runs.collect())
+    names = ("base_members", "dnd_records", "subscription_state", "cooldowns")
+    out = tempfile.mkdtemp(prefix="relaycast-commands-")
+    handle = commands.audience_handler(SimpleNamespace(campaign_runs=runs.cache(), **{n: getattr(tables, n) for n in names}),
+                                       out, "2026-10-15 00:00:00")
+
+    def request(run, batch):
+        handle(spark.createDataFrame([(run,)], "campaign_run_id long"), batch)
+        return {(r.campaign_run_id, r.customer_msisdn) for r in commands.read_audience(spark, out).collect()}
+
+    one = request(ids[0], 0)
+    both = request(ids[1], 1)
+    assert one and one < both and request(ids[0], 2) == both
+    cursors = spark.read.parquet(f"{out}/cursors").filter("not wrapped").groupBy("zone_code").agg(
+        F.max("last_offset").alias("reached"), F.sum("selected").alias("selected"), F.max("cycle_number").alias("cycle"))
+    assert all(r.reached == r.selected for r in cursors.filter("cycle = 1").collect())
+
+
+def test_landed_file_in_two_parts_keeps_all_lines(spark):
+    schema = "import_id long, import_kind string, file_name string, line_no long, line string"
+    rows = [(5, "DND", "f", i, f"2557000000{i:02d}") for i in range(1, 41)]
+    out = tempfile.mkdtemp(prefix="relaycast-landing-")
+    stage = landing._stage_batch(out)
+    for batch, part in enumerate((rows[:20], rows[20:], rows[:5])):
+        stage(spark.createDataFrame(part, schema), batch)
+    assert landing.read_staging(spark, out).count() == 40
+
+
+def test_late_attempts_count(spark):
+    out = tempfile.mkdtemp(prefix="relaycast-windows-")
+    day = 86_400_000_000
+    for part, times in enumerate(([9 * day], [9 * day, 6 * day])):
+        rows = spark.createDataFrame([("attempt", "SMS", t) for t in times], "kind string, channel string, attempted_us long")
+        rows.write.parquet(f"{out}/events/batch={part}")
+        wait(throughput.start_rolling_throughput_stream(spark, f"{out}/events/*/*.parquet", out, f"{out}/ckpt"))
+    assert sorted(r.attempts for r in throughput.read_windows(spark, out).collect()) == [1] * 5 + [2] * 5
