@@ -29,7 +29,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaycast.session import ship_library
@@ -38,7 +38,7 @@ from relaycast.session import ship_library
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(SPLIT)
 _SPACE_RUN = regex.compile(r" \s")
-_REMEMBERED = 1 << 18  # entries of an encoder's cache before it starts anew
+_REMEMBERED = 1 << 17  # entries of an encoder's cache before it starts anew
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -53,7 +53,7 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
-        self.may_follow = lru_cache(1 << 17)(self._may_follow)
+        self.may_follow = lru_cache(1 << 16)(self._may_follow)
         self.halves = lru_cache(None)(self._halves)
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
@@ -212,13 +212,19 @@ def _batches(texts: Iterable[str], most: int = 1 << 20) -> Iterator[list[str]]:
         yield batch
 
 
+def _ship(spark: SparkSession) -> None:
+    """Prepare the session: the library's code for the tasks, and small batches, as texts and ids may be long."""
+    ship_library(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add ``ids``, the token ids of each whole text; null has none.
 
     ``ranks`` is the content of a rank file, which travels with the tasks. Special tokens are
     treated as ordinary text. A column of the name ``ids`` is replaced.
     """
-    ship_library(docs.sparkSession)
+    _ship(docs.sparkSession)
 
     @F.pandas_udf("array<int>")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -237,7 +243,7 @@ def digests(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     ids decode to. Ids stay within the task, so no more than the digests are sent back. Null
     counts as the empty text.
     """
-    ship_library(docs.sparkSession)
+    _ship(docs.sparkSession)
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def summed_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -261,7 +267,7 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "ids", data: str = "data")
 
     Bytes rather than a string, since a single token may end inside a character.
     """
-    ship_library(docs.sparkSession)
+    _ship(docs.sparkSession)
 
     @F.pandas_udf("binary")
     def content(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
