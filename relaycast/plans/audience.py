@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from relaycast.operators import eligibility as el
+from relaycast.operators import listing
 from relaycast.operators import rotation as rot
 from relaycast.plans import params
 from relaycast.sources.tables import Tables
@@ -29,6 +30,19 @@ def eligible_by_zone(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame
     return el.eligible_by_zone(runs_p, reasons)
 
 
+def zone_rollup_by_parent(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Eligible and messaged customers per run and parent zone."""
+    t = Tables(spark, folder)
+    return el.zone_rollup_by_parent(eligible_by_zone(spark, folder, as_of), t.audience_members, t.messages, t.zone_configs)
+
+
+def dnd_impact_by_list(spark: SparkSession, folder: str) -> DataFrame:
+    """What each do-not-disturb list takes out of the current base versions."""
+    t = Tables(spark, folder)
+    current = listing.current_base_versions(t.base_members).filter("is_current").select("base_version_id")
+    return el.dnd_impact_by_list(t.base_members.join(current, "base_version_id", "left_semi"), t.dnd_records)
+
+
 def candidate_exclusion_reasons(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     runs_p, reasons = _reasons(spark, folder, as_of)
     return el.reasons_per_run(runs_p, reasons)
