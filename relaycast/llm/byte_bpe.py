@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -37,7 +36,6 @@ from relaycast.session import ship_library
 #: How texts are split before merging; part of the vocabulary's definition.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(SPLIT)
-_SPACE_RUN = regex.compile(r" \s")
 _REMEMBERED = 1 << 18  # entries of an encoder's cache before it starts anew
 
 
@@ -127,53 +125,34 @@ class PrefixTable:
 
 
 class Encoder:
-    """Encodes texts piece by piece and remembers what it has encoded."""
+    """Encodes texts piece by piece and remembers the pieces it has encoded."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.table = PrefixTable(vocabulary)
         # Ids are kept as packed 32-bit integers, which join quickly and cost the garbage collector nothing.
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
-    def _learn_pieces(self, pieces: Iterable[str]) -> None:
+    def _learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces. In sorted order, each keeps the tokens of what it shares with the one before."""
-        table, pack = self.table, lambda ids: array("i", ids).tobytes()
-        for data, piece in sorted((piece.encode(), piece) for piece in pieces):
-            same = table.data
-            if len(same) > 64:
-                same = os.path.commonprefix([same, data])
-            while not data.startswith(same):
-                same = same[:-1]
-            table.cut(len(same))
-            table.append(data[len(same):])
-            self.pieces[piece] = pack(table.ids())
-
-    def _learn_words(self, words: set[str]) -> None:
-        """Encode words as they stand behind a space."""
-        split = {word: _SPLIT.findall(" " + word) for word in words}
-        self._learn_pieces(set(chain.from_iterable(split.values())) - self.pieces.keys())
-        piece = self.pieces.__getitem__
-        for word, parts in split.items():
-            self.words[word] = piece(parts[0]) if len(parts) == 1 else b"".join(map(piece, parts))
+        table = PrefixTable(self.vocabulary)
+        for piece in sorted(pieces):
+            data = piece.encode()
+            same = 0
+            for old, new in zip(table.data, data):
+                if old != new:
+                    break
+                same += 1
+            table.cut(same)
+            table.append(data[same:])
+            self.pieces[piece] = array("i", table.ids()).tobytes()
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.words) + len(self.pieces) > _REMEMBERED:
-            self.pieces, self.words = {}, {}
-        # A piece always begins at a space with something else than white space behind it. So
-        # texts with no other spaces can be taken word by word, which the cache answers faster.
-        units = []
-        for text in texts:
-            if _SPACE_RUN.search(text):
-                units.append((_SPLIT.findall(text), []))
-            else:
-                first, *rest = text.split(" ")
-                units.append((_SPLIT.findall(first), rest))
-        self._learn_pieces(set(chain.from_iterable(head for head, _ in units)) - self.pieces.keys())
-        self._learn_words(set(chain.from_iterable(rest for _, rest in units)) - self.words.keys())
-        piece, word = self.pieces.__getitem__, self.words.__getitem__
-        return [np.frombuffer(b"".join(chain(map(piece, head), map(word, rest))), np.int32) for head, rest in units]
+        if len(self.pieces) > _REMEMBERED:
+            self.pieces = {}
+        split = [_SPLIT.findall(text) for text in texts]
+        self._learn(set(chain.from_iterable(split)) - self.pieces.keys())
+        return [np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32) for pieces in split]
 
     def encode(self, text: str) -> list[int]:
         return self.encode_all([text])[0].tolist()
@@ -249,9 +228,10 @@ def digests(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     def summed_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(Vocabulary(read_ranks(ranks)))
         token = encoder.vocabulary.tokens.__getitem__
+        decimal = {i: str(i) for i in encoder.vocabulary.tokens}.__getitem__
 
         def row(ids: list[int]) -> tuple[int, str, str]:
-            return (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+            return (len(ids), hashlib.sha256(",".join(map(decimal, ids)).encode()).hexdigest(),
                     hashlib.sha256(b"".join(map(token, ids))).hexdigest())
 
         for series in batches:
