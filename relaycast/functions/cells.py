@@ -54,6 +54,14 @@ def split_cells(line: Column, delimiter: Column | str) -> Column:
     return F.when(delimiter == "\t", _split_one(line, "\t")).otherwise(_split_one(line, ","))
 
 
+def split_cells_at(line: Column, delimiter: Column) -> Column:
+    """Like :func:`split_cells`, for a delimiter column that holds any one character."""
+    code = F.concat(F.lit(r"\x{"), F.hex(F.ascii(delimiter)), F.lit("}"))
+    pattern = F.concat(F.lit("(?s)"), code, F.lit("(" + _QUOTED_BODY + '(?:"[^'), code, F.lit("]*)?|[^"), code, F.lit("]*)"))
+    quoted = F.transform(F.regexp_extract_all(F.concat(delimiter, line), pattern, F.lit(1)), _unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, code, -1))
+
+
 def first_cell(line: Column) -> Column:
     """First comma-separated cell, unquoted and untrimmed (used to sniff headers)."""
     return F.get(split_cells(line, ","), 0)

@@ -189,6 +189,17 @@ def stop_runs(messages: DataFrame, run_ids: DataFrame) -> DataFrame:
                     .alias("next_attempt_at"))
 
 
+def pause_report(messages: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """What pausing each run means for its messages: ``held`` back until it resumes,
+    ``retrying`` later, and ``in_flight`` at the gateway, which finish. Messages stay as they are."""
+    status = F.col("status")
+    counts = _of_runs(messages, run_ids).groupBy("campaign_run_id").agg(
+        F.count_if(status == "QUEUED").alias("held"), F.count_if(status == "RETRYING").alias("retrying"),
+        F.count_if(status == "SUBMITTING").alias("in_flight"))
+    return (run_ids.select("campaign_run_id", F.lit("PAUSED").alias("status"))
+            .join(counts, "campaign_run_id", "left").fillna(0, ["held", "retrying", "in_flight"]))
+
+
 def resume_commands(messages: DataFrame, run_ids: DataFrame) -> DataFrame:
     """Still-QUEUED messages of resumed runs, to publish again on their channel topic."""
     m = _of_runs(messages.filter(F.col("status") == "QUEUED"), run_ids)
@@ -249,6 +260,11 @@ def cancel_runs(runs: DataFrame, run_ids: DataFrame, at) -> DataFrame:
                        {"completed_at": F.lit(at).cast("timestamp")})
 
 
+def pause_runs(runs: DataFrame, run_ids: DataFrame, at) -> DataFrame:
+    """RUNNING runs become PAUSED with their pause time; runs paused before keep theirs."""
+    return _set_status(runs, run_ids, ("RUNNING",), "PAUSED", {"paused_at": F.lit(at).cast("timestamp")})
+
+
 def resume_runs(runs: DataFrame, run_ids: DataFrame) -> DataFrame:
     """PAUSED runs become RUNNING again and lose their pause time."""
     return _set_status(runs, run_ids, RUN_TRANSITIONS["RESUME"][0], "RUNNING",

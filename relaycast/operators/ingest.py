@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaycast.functions import msisdn as ms
-from relaycast.functions.cells import first_cell, split_cells
+from relaycast.functions.cells import first_cell, split_cells, split_cells_at
 from relaycast.functions.text import strip_ws
 from relaycast.operators.joins import small_side
 
@@ -82,6 +82,26 @@ def file_formats(lines: DataFrame) -> DataFrame:
     return out.withColumn("missing_msisdn", F.col("has_header") & F.col("msisdn_column").isNull())
 
 
+def profile_formats(lines: DataFrame) -> DataFrame:
+    """One row per import: the columns that its declared profile names, as :func:`file_formats` gives them.
+
+    The profile stands on line 1, which is a header. ``by_header`` finds a field by its
+    header cell, whatever its case and outer white space; ``by_position`` gives its 0-based
+    column and goes first. Fields that neither finds have no column.
+    """
+    names = F.transform(split_cells_at(F.col("line"), F.col("delimiter")), lambda c: F.lower(strip_ws(c)))
+    head = lines.filter(F.col("line_no") == 1).withColumn("_names", names)
+
+    def column(field):
+        declared = F.get(F.filter("by_position", lambda x: x["field"] == field), F.lit(0))["position"]
+        header = F.get(F.filter("by_header", lambda x: x["field"] == field), F.lit(0))["source_header"]
+        place = F.array_position("_names", F.lower(strip_ws(header)))
+        return F.coalesce(declared, F.when(place > 0, place - 1)).cast("int")
+
+    return head.select("import_id", "delimiter", F.lit(True).alias("has_header"),
+                       *[column(f).alias(f"{f}_column") for f in FIELDS], F.lit(False).alias("missing_msisdn"))
+
+
 def _cell(cells, idx):
     return F.when(idx.isNotNull(), F.coalesce(F.get(cells, idx), F.lit("")))
 
@@ -90,18 +110,19 @@ def _unglue(value):
     return F.when(value.contains(","), strip_ws(F.substring_index(value, ",", 1))).otherwise(value)
 
 
-def parse_lines(lines: DataFrame, formats: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, formats: DataFrame, split=split_cells) -> DataFrame:
     """Data lines of every stageable file with mapped cells and the classification,
-    before duplicate marking. Blank lines and header lines emit nothing."""
+    before duplicate marking. Blank lines and header lines emit nothing. A number
+    without a column counts as empty."""
     fmt = small_side(formats.filter(~F.col("missing_msisdn")))
     x = lines.select("import_id", "line_no", "line").join(fmt, "import_id")
     x = x.filter(~(F.col("has_header") & (F.col("line_no") == 1)))
-    x = x.withColumn("_raw_cells", split_cells(F.col("line"), F.col("delimiter")))
+    x = x.withColumn("_raw_cells", split(F.col("line"), F.col("delimiter")))
     x = x.withColumn("_cells", F.transform("_raw_cells", strip_ws))
     x = x.filter(~F.forall("_cells", lambda c: c == F.lit("")))
     values = {f: _cell(F.col("_cells"), F.col(f"{f}_column")) for f in FIELDS}
-    x = x.withColumn("_msisdn_cell", _unglue(values["msisdn"]))
-    values["msisdn"] = F.col("_msisdn_cell")
+    x = x.withColumn("_msisdn_cell", F.coalesce(_unglue(values["msisdn"]), F.lit("")))
+    values["msisdn"] = F.when(F.col("msisdn_column").isNotNull(), F.col("_msisdn_cell"))
     entries = F.array(*[F.struct(F.lit(f).alias("key"), v.alias("value")) for f, v in values.items()])
     raw = F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
     found = sum(F.col(f"{f}_column").isNotNull().cast("int") for f in FIELDS)
@@ -135,6 +156,11 @@ def stage(lines: DataFrame) -> DataFrame:
     return mark_duplicates(parse_lines(lines, file_formats(lines))).select(*STAGING_COLUMNS)
 
 
+def stage_profiled(lines: DataFrame) -> DataFrame:
+    """Classified staging rows of files whose columns a declared profile names."""
+    return mark_duplicates(parse_lines(lines, profile_formats(lines), split_cells_at)).select(*STAGING_COLUMNS)
+
+
 def staging_summary(staged: DataFrame) -> DataFrame:
     s = F.col("validation_status")
     return staged.groupBy("import_id").agg(

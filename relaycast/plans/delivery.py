@@ -54,6 +54,11 @@ def stop_run(spark: SparkSession, folder: str) -> DataFrame:
     return dl.stop_runs(t.messages, dl.runs_with_status(t.campaign_runs, "PAUSED"))
 
 
+def pause_run(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dl.pause_report(t.messages, dl.runs_with_status(t.campaign_runs, "RUNNING"))
+
+
 def resume_paused_runs(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return dl.resume_commands(t.messages, dl.runs_with_status(t.campaign_runs, "PAUSED"))
@@ -146,6 +151,12 @@ select m.message_id, m.campaign_run_id, m.status as old_status,
 from messages m join campaign_runs r using (campaign_run_id) where r.status = 'PAUSED'
 """
 
+PAUSE_RUN_SQL = """
+select r.campaign_run_id, 'PAUSED' as status, count(*) filter (where m.status = 'QUEUED') as held,
+  count(*) filter (where m.status = 'RETRYING') as retrying, count(*) filter (where m.status = 'SUBMITTING') as in_flight
+from campaign_runs r left join messages m using (campaign_run_id) where r.status = 'RUNNING' group by r.campaign_run_id
+"""
+
 RESUME_PAUSED_RUNS_SQL = """
 select m.message_id, m.campaign_run_id, m.channel, 'campaign.dispatch.' || lower(m.channel) as topic,
   m.customer_msisdn as key

@@ -17,6 +17,10 @@ def stage_contact_import(spark: SparkSession, folder: str) -> DataFrame:
     return _staged(spark, folder)[1]
 
 
+def profiled_contact_import(spark: SparkSession, folder: str) -> DataFrame:
+    return ig.stage_profiled(Tables(spark, folder).partner_lines)
+
+
 def import_staging_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ig.staging_summary(_staged(spark, folder)[1])
 

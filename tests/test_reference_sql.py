@@ -30,6 +30,7 @@ CASES = [
     (pd_.due_retries, pd_.DUE_RETRIES_SQL),
     (pd_.run_completion, pd_.RUN_COMPLETION_SQL),
     (pd_.stop_run, pd_.STOP_RUN_SQL),
+    (pd_.pause_run, pd_.PAUSE_RUN_SQL),
     (pd_.resume_paused_runs, pd_.RESUME_PAUSED_RUNS_SQL),
     (pd_.manual_retry, pd_.MANUAL_RETRY_SQL),
     (pd_.claimable_messages, pd_.CLAIMABLE_MESSAGES_SQL),
