@@ -92,8 +92,11 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", tex
     counts = np.stack([np.frombuffer(c, np.float32) for c in found["counts"]])
     weight = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     terms = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * weight
-    _, directions = np.linalg.eigh(terms.T @ terms)
-    space = LabelledVectors(weight, np.ascontiguousarray(directions[:, :-DIRECTIONS - 1:-1].astype(np.float32)),
+    # Products of texts lead to the same directions as products of terms, and there are fewer texts.
+    strength, shares = np.linalg.eigh(terms @ terms.T)
+    main = np.flatnonzero(strength > 1e-6 * strength[-1])[-DIRECTIONS:]
+    directions = terms.T @ (shares[:, main] / np.sqrt(strength[main]))
+    space = LabelledVectors(weight, np.ascontiguousarray(directions, np.float32),
                             np.zeros((0, 1), np.float32), found["label"].to_numpy())
     space.vectors = space.project(counts)
     return space
