@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from relaycast.functions import chat
 from relaycast.functions.gateway import PENDING_STATUSES
-from relaycast.operators.joins import small_side
 
 HIGHLY_ENGAGED_MIN_MESSAGES = 6  # more than five human messages in the window
 # Doctor-discovery event kinds: a provider shown to the customer, a provider viewed.
@@ -60,7 +59,7 @@ def demographic_status_breakdown(runs: DataFrame, audience: DataFrame, messages:
     found in the run's base version. Null or empty labels become UNKNOWN."""
     m = messages.groupBy("campaign_run_id", "customer_msisdn", "status").agg(F.count(F.lit(1)).alias("_n"))
     aud = eligible_audience(audience).select("campaign_run_id", "customer_msisdn")
-    version = small_side(runs.select("campaign_run_id", "base_version_id"))
+    version = F.broadcast(runs.select("campaign_run_id", "base_version_id"))
     j = (m.join(aud, ["campaign_run_id", "customer_msisdn"]).join(version, "campaign_run_id")
          .join(members.select("base_version_id", "customer_msisdn", "gender", "arpu_segment"),
                ["base_version_id", "customer_msisdn"]))
@@ -140,7 +139,7 @@ def chat_daily_activity(chat_history: DataFrame) -> DataFrame:
 
 def chat_engagement_per_user(chat_history: DataFrame, audience: DataFrame, runs: DataFrame, as_of) -> DataFrame:
     daily = chat_daily_activity(chat_history)
-    win = small_side(run_windows(runs, as_of).select(
+    win = F.broadcast(run_windows(runs, as_of).select(
         "campaign_run_id", F.to_date("window_start").alias("d0"), F.to_date("window_end").alias("d1")))
     aud = eligible_audience(audience).select("campaign_run_id", F.col("customer_msisdn").alias("msisdn")) \
         .join(win, "campaign_run_id")
@@ -170,7 +169,7 @@ def provider_engagement(activity: DataFrame, audience: DataFrame, runs: DataFram
     events = activity.filter(F.col("customer_msisdn").isNotNull()
                              & F.col("activity_kind").isin(*PROVIDER_EVENT_KINDS)).groupBy(
         "customer_msisdn", "occurred_at").agg(F.count(F.lit(1)).alias("_n"))
-    win = small_side(run_windows(runs, as_of))
+    win = F.broadcast(run_windows(runs, as_of))
     aud = eligible_audience(audience).select("campaign_run_id", "customer_msisdn")
     per_user = (aud.join(win, "campaign_run_id").join(events, "customer_msisdn")
                 .filter((F.col("occurred_at") >= F.col("window_start")) & (F.col("occurred_at") <= F.col("window_end")))

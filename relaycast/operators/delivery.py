@@ -3,7 +3,7 @@ dead letters, run completion and operator actions on runs and messages.
 
 Every operator works on whole tables at once (all runs, all messages) and returns
 the new rows or the new state as a DataFrame; writing them is left to the sinks.
-Run-level inputs are small (one row per run) and are broadcast after a size check;
+Run-level inputs have one row per run and are broadcast;
 message-level work is keyed by ``message_id`` or ``(run, number, channel)``.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaycast.functions import gateway as gw
-from relaycast.operators.joins import small_side
 
 ATTEMPT_KEY = ["message_id", "attempt_number", "attempted_at"]
 
@@ -40,7 +39,7 @@ def runs_with_status(runs: DataFrame, *statuses: str) -> DataFrame:
 
 
 def _of_runs(messages: DataFrame, run_ids: DataFrame) -> DataFrame:
-    return messages.join(small_side(run_ids), "campaign_run_id", "left_semi")
+    return messages.join(F.broadcast(run_ids), "campaign_run_id", "left_semi")
 
 
 # --- attempts ----------------------------------------------------------------------
@@ -238,7 +237,7 @@ def _set_status(runs: DataFrame, run_ids: DataFrame, from_statuses: tuple[str, .
                 extra: dict | None = None) -> DataFrame:
     """Runs table with ``to_status`` applied to the selected runs currently in ``from_statuses``."""
     chosen = run_ids.select("campaign_run_id").distinct().withColumn("_chosen", F.lit(True))
-    r = runs.join(small_side(chosen), "campaign_run_id", "left")
+    r = runs.join(F.broadcast(chosen), "campaign_run_id", "left")
     hit = F.coalesce(F.col("_chosen"), F.lit(False)) & F.col("status").isin(*from_statuses)
     out = r.withColumn("_hit", hit).withColumn("status", F.when(F.col("_hit"), F.lit(to_status))
                                                  .otherwise(F.col("status")))
@@ -274,7 +273,7 @@ def resume_runs(runs: DataFrame, run_ids: DataFrame) -> DataFrame:
 def complete_runs(runs: DataFrame, completions: DataFrame) -> DataFrame:
     """RUNNING runs with a completion row become COMPLETED at its ``completed_at``."""
     done = completions.select("campaign_run_id", F.col("completed_at").alias("_done_at"))
-    r = runs.join(small_side(done), "campaign_run_id", "left")
+    r = runs.join(F.broadcast(done), "campaign_run_id", "left")
     hit = F.col("_done_at").isNotNull() & (F.col("status") == "RUNNING")
     return (r.withColumn("completed_at", F.when(hit, F.col("_done_at")).otherwise(F.col("completed_at")))
             .withColumn("status", F.when(hit, F.lit("COMPLETED")).otherwise(F.col("status")))
@@ -283,7 +282,7 @@ def complete_runs(runs: DataFrame, completions: DataFrame) -> DataFrame:
 
 def queue_messages(messages: DataFrame, run_ids: DataFrame) -> DataFrame:
     """CREATED messages of the given runs become QUEUED."""
-    chosen = small_side(run_ids.select("campaign_run_id").distinct().withColumn("_chosen", F.lit(True)))
+    chosen = F.broadcast(run_ids.select("campaign_run_id").distinct().withColumn("_chosen", F.lit(True)))
     m = messages.join(chosen, "campaign_run_id", "left")
     hit = F.coalesce(F.col("_chosen"), F.lit(False)) & (F.col("status") == "CREATED")
     return m.withColumn("status", F.when(hit, F.lit("QUEUED")).otherwise(F.col("status"))).select(*messages.columns)
@@ -313,17 +312,17 @@ def materialize_run_messages(runs: DataFrame, audience: DataFrame, staff_numbers
     run_channels = (ready.select("campaign_run_id", "sender_id", "message_template",
                                  "include_staff_notifications",
                                  F.explode(F.array_distinct("channels")).alias("channel"))
-                    .join(small_side(channels), "channel")
+                    .join(F.broadcast(channels), "channel")
                     .select("campaign_run_id", "channel", "message_template", "include_staff_notifications",
                             F.coalesce("sender_id", "default_sender").alias("sender_id")))
-    run_channels = small_side(run_channels)
+    run_channels = F.broadcast(run_channels)
     eligible = audience.filter(F.col("eligible")).select("campaign_run_id", "customer_msisdn")
     from_audience = eligible.join(run_channels, "campaign_run_id")
     staff = sorted(set(staff_numbers))
     staff_runs = (run_channels.filter(F.col("include_staff_notifications"))
                   .withColumn("customer_msisdn",
                               F.explode(F.array(*[F.lit(s) for s in staff]).cast("array<string>"))))
-    staff_runs = small_side(staff_runs)
+    staff_runs = F.broadcast(staff_runs)
     staff_keys = F.broadcast(staff_runs.select("campaign_run_id", "customer_msisdn").distinct())
     in_audience = eligible.join(staff_keys, ["campaign_run_id", "customer_msisdn"], "left_semi")
     staff_only = staff_runs.join(in_audience, ["campaign_run_id", "customer_msisdn"], "left_anti")

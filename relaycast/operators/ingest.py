@@ -6,7 +6,7 @@ Input is the landed-lines table: one row per physical line with ``import_id``,
 parsed independently (a damaged line never affects another), so staging is a
 row-parallel projection; the per-file format (delimiter, header, column positions)
 is a one-row-per-file table computed from the first five lines of each file and
-broadcast back after a size check. Duplicate marking is keyed by (import, number),
+broadcast back, one row per file. Duplicate marking is keyed by (import, number),
 which spreads even the largest file over all tasks.
 """
 
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from relaycast.functions import msisdn as ms
 from relaycast.functions.cells import first_cell, split_cells, split_cells_at
 from relaycast.functions.text import strip_ws
-from relaycast.operators.joins import small_side
 
 BASE, DND = "BASE", "DND"
 VALID, INVALID, DUPLICATE = "VALID", "INVALID", "DUPLICATE"
@@ -114,7 +113,7 @@ def parse_lines(lines: DataFrame, formats: DataFrame, split=split_cells) -> Data
     """Data lines of every stageable file with mapped cells and the classification,
     before duplicate marking. Blank lines and header lines emit nothing. A number
     without a column counts as empty."""
-    fmt = small_side(formats.filter(~F.col("missing_msisdn")))
+    fmt = F.broadcast(formats.filter(~F.col("missing_msisdn")))
     x = lines.select("import_id", "line_no", "line").join(fmt, "import_id")
     x = x.filter(~(F.col("has_header") & (F.col("line_no") == 1)))
     x = x.withColumn("_raw_cells", split(F.col("line"), F.col("delimiter")))
@@ -191,7 +190,7 @@ def preview_samples(staged: DataFrame, per_sample: int = 20) -> DataFrame:
 
 def commit_base_versions(staged: DataFrame, lines: DataFrame) -> DataFrame:
     """Typed base members of every BASE import, as version ``base_version_id = import_id``."""
-    kinds = small_side(lines.select("import_id", "import_kind").distinct().filter(F.col("import_kind") == BASE))
+    kinds = F.broadcast(lines.select("import_id", "import_kind").distinct().filter(F.col("import_kind") == BASE))
     v = staged.filter(F.col("validation_status") == VALID).join(kinds, "import_id", "left_semi")
 
     def text(field):
@@ -215,7 +214,7 @@ def commit_dnd_lists(staged: DataFrame, lines: DataFrame, dnd_records: DataFrame
                 .select("import_id", "list_version"))
     rows = (staged.filter(F.col("validation_status") == VALID)
             .select("import_id", "normalized_msisdn").distinct()
-            .join(small_side(versions), "import_id"))
+            .join(F.broadcast(versions), "import_id"))
     return rows.select(F.col("import_id").alias("dnd_list_id"), F.lit(list_name).alias("list_name"),
                        "list_version", F.col("normalized_msisdn").alias("customer_msisdn"),
                        F.lit(True).alias("is_active"))
@@ -272,8 +271,7 @@ def content_hashes(lines: DataFrame) -> DataFrame:
 
 def duplicate_files(lines: DataFrame) -> DataFrame:
     """Per import: content hash and the smallest earlier import with the same content."""
-    h = content_hashes(lines)
-    first = h.groupBy("content_hash").agg(F.min("import_id").alias("_first"))
-    j = h.join(first, "content_hash")
+    first = F.min("import_id").over(Window.partitionBy("content_hash"))
+    hashed = content_hashes(lines).withColumn("_first", first)
     dup = F.when(F.col("_first") < F.col("import_id"), F.col("_first"))
-    return j.select("import_id", "content_hash", dup.cast("long").alias("duplicate_of"))
+    return hashed.select("import_id", "content_hash", dup.cast("long").alias("duplicate_of"))

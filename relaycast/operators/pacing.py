@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relaycast.operators.delivery import ATTEMPT_KEY
-from relaycast.operators.joins import small_side
 from relaycast.operators.ranking import rank_within
 
 CHANNEL_CEILINGS = {"SMS": 140, "IVR": 40, "DOCTOR": 20}
 GLOBAL_CEILING = 200
 ALL = "ALL"
 WINDOW_SECONDS = 5
+DEFAULT_PRIORITY = 100
 
 
 def ceilings_table(spark) -> DataFrame:
@@ -75,12 +75,37 @@ def pacing_plan(claimable: DataFrame, start, rates: dict[str, int] | None = None
     in (run, message) order, and the planned finish of each run."""
     spark = claimable.sparkSession
     rates = rates or CHANNEL_CEILINGS
-    rate_df = small_side(spark.createDataFrame(sorted(rates.items()), "channel string, _rate int"))
+    rate_df = F.broadcast(spark.createDataFrame(sorted(rates.items()), "channel string, _rate int"))
     m = claimable.select("message_id", "campaign_run_id", "channel").join(rate_df, "channel")
     ranked = rank_within(m, ["channel"], ["campaign_run_id", "message_id"], "_k")
     offset_us = F.expr("((_k - 1) * 1000000) div _rate")
     planned = ranked.withColumn("planned_at", F.timestamp_micros(
         F.unix_micros(F.lit(start).cast("timestamp")) + offset_us))
     finish = planned.groupBy("campaign_run_id").agg(F.max("planned_at").alias("run_finish"))
-    return planned.join(small_side(finish), "campaign_run_id").select(
+    return planned.join(F.broadcast(finish), "campaign_run_id").select(
         "message_id", "campaign_run_id", "channel", "planned_at", "run_finish")
+
+
+def pacing_plan_by_priority(claimable: DataFrame, runs: DataFrame, channels: DataFrame, start) -> DataFrame:
+    """Like :func:`pacing_plan`, but campaigns with a smaller priority number go first.
+
+    Rates and priorities come from the channel table. Campaigns that a channel does not list
+    have priority ``DEFAULT_PRIORITY``. Messages of a channel without a positive rate are
+    ranked, too, but get no time.
+    """
+    listed = channels.select("channel", F.explode("campaign_priorities").alias("_p")).groupBy(
+        "channel", F.col("_p.campaign_id").alias("campaign_id")).agg(F.min("_p.priority").alias("priority"))
+    rates = channels.select("channel", F.when(F.col("tps_allocation") > 0, F.col("tps_allocation")).alias("_rate"))
+    urgent = (
+        claimable.select("message_id", "campaign_run_id", "channel")
+        .join(F.broadcast(runs.select("campaign_run_id", "campaign_id")), "campaign_run_id")
+        .join(F.broadcast(listed), ["channel", "campaign_id"], "left")
+        .join(F.broadcast(rates), "channel", "left")
+        .withColumn("priority", F.coalesce("priority", F.lit(DEFAULT_PRIORITY)))
+    )
+    ranked = rank_within(urgent, ["channel"], ["priority", "campaign_run_id", "message_id"], "_k")
+    planned = ranked.withColumn("planned_at", F.timestamp_micros(
+        F.unix_micros(F.lit(start).cast("timestamp")) + F.expr("((_k - 1) * 1000000) div _rate")))
+    finish = planned.groupBy("campaign_run_id").agg(F.max("planned_at").alias("run_finish"))
+    return planned.join(F.broadcast(finish), "campaign_run_id").select(
+        "message_id", "campaign_run_id", "channel", "priority", "planned_at", "run_finish")

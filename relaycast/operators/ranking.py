@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relaycast.operators.joins import small_side
 from relaycast.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -64,7 +63,7 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], ran
     ranked = global_rank(df, list(group_cols) + list(order_cols), "_grank", descending)
     groups = ranked.groupBy(*group_cols).agg(F.min("_grank").alias("_gfirst"),
                                              F.count(F.lit(1)).alias("_gtotal"))
-    out = ranked.join(small_side(groups), list(group_cols))
+    out = ranked.join(groups, list(group_cols))
     out = out.withColumn(rank_col, F.col("_grank") - F.col("_gfirst") + 1)
     if group_total_col:
         out = out.withColumn(group_total_col, F.col("_gtotal"))
@@ -93,7 +92,7 @@ def prefix_bucket_slice(pool: DataFrame, group_cols: list[str], key: str, bounds
         .filter((F.col("_bstart") < F.col("hi")) & (F.col("_bstart") + F.col("_bn") > F.col("lo")))
         .select(*g, *s, "_bucket", "_bstart", "lo", "hi")
     )
-    rows = b.join(small_side(touched), g + ["_bucket"])
+    rows = b.join(touched, g + ["_bucket"])
     wr = Window.partitionBy(*g, *s, "_bucket").orderBy(key)
     rows = rows.withColumn(rank_col, F.col("_bstart") + F.row_number().over(wr))
     return rows.filter((F.col(rank_col) > F.col("lo")) & (F.col(rank_col) <= F.col("hi"))).drop(

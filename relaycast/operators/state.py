@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from relaycast.functions.gateway import add_seconds
 from relaycast.functions.text import is_canonical_msisdn
-from relaycast.operators.joins import small_side
 
 BATCH_SYNC = "BATCH_SYNC"
 STATE_COLUMNS = ["customer_msisdn", "product_code", "is_subscribed", "source", "synced_at"]
@@ -53,7 +52,7 @@ def subscription_sync_counts(feed: DataFrame, state: DataFrame, product_code: st
 
 def cooldown_refresh(messages: DataFrame, runs: DataFrame, cooldowns: DataFrame) -> DataFrame:
     """New cooldown table: existing ends extended by SENT messages of runs with a category."""
-    cat = small_side(runs.filter(F.col("cooldown_category").isNotNull()).select(
+    cat = F.broadcast(runs.filter(F.col("cooldown_category").isNotNull()).select(
         "campaign_run_id", F.col("cooldown_category").alias("campaign_category"), "cooldown_days"))
     sent = messages.filter(F.col("status") == "SENT").select("campaign_run_id", "customer_msisdn", "updated_at")
     ends = (sent.join(cat, "campaign_run_id")

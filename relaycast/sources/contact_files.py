@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relaycast.operators.joins import small_side
 
 CONTACT_FILE_GLOB = "*.{csv,txt,tsv,CSV,TXT,TSV}"
 
@@ -30,8 +29,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     splits = x.groupBy("file_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id"))
     earlier = Window.partitionBy("file_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = x.join(small_side(splits.select("file_path", "_start", "_first_id", "_before")),
-                      ["file_path", "_start"])
+    numbered = x.join(splits.select("file_path", "_start", "_first_id", "_before"), ["file_path", "_start"])
     line_no = F.col("_before") + (F.col("_id") - F.col("_first_id")) + 1
     return numbered.select("file_path", "file_name", line_no.cast("long").alias("line_no"), "line")
 
@@ -39,7 +37,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def landed_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines in the landed-lines table shape, with ``import_id`` and ``import_kind`` from a
     manifest of ``file_path, import_id, import_kind``."""
-    return lines.join(small_side(manifest.select("file_path", "import_id", "import_kind")), "file_path").select(
+    return lines.join(F.broadcast(manifest.select("file_path", "import_id", "import_kind")), "file_path").select(
         "import_id", "import_kind", "file_name", "line_no", "line")
 
 

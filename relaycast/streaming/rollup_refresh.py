@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaycast.operators import analytics as an
-from relaycast.operators.joins import small_side
 from relaycast.streaming.message_state import final_message_state, read_events
 from relaycast.streaming.run_completion import COMPLETION_SCHEMA
 from relaycast.streaming.sinks import read_batches
@@ -22,11 +21,11 @@ def refresh_rollups(completions: DataFrame, runs: DataFrame, audience: DataFrame
                     chat_history: DataFrame, activity: DataFrame, as_of) -> DataFrame:
     """Full rollup rows for the completed runs, with each run closed at its completion time."""
     done = completions.groupBy("campaign_run_id").agg(F.min("completed_us").alias("_done_us"))
-    closed = (runs.join(small_side(done), "campaign_run_id")
+    closed = (runs.join(F.broadcast(done), "campaign_run_id")
               .withColumn("completed_at", F.timestamp_micros("_done_us"))
               .withColumn("status", F.lit("COMPLETED")).drop("_done_us"))
-    scoped = messages.join(small_side(done.select("campaign_run_id")), "campaign_run_id", "left_semi")
-    aud = audience.join(small_side(done.select("campaign_run_id")), "campaign_run_id", "left_semi")
+    scoped = messages.join(F.broadcast(done.select("campaign_run_id")), "campaign_run_id", "left_semi")
+    aud = audience.join(F.broadcast(done.select("campaign_run_id")), "campaign_run_id", "left_semi")
     return an.run_analytics_rollup(closed, aud, scoped, chat_history, activity, as_of)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from relaycast.plans import analytics as pa
 from relaycast.plans import audience as pu
+from relaycast.plans import audits as pt
 from relaycast.plans import delivery as pd_
 from relaycast.plans import ingest as pi
 from relaycast.plans import quality as pq
@@ -61,6 +62,10 @@ CASES = [
     (pq.trailing_throughput, pq.TRAILING_THROUGHPUT_SQL),
     (pq.pacing_audit, pq.PACING_AUDIT_SQL),
     (pq.pacing_plan, pq.PACING_PLAN_SQL),
+    (pt.base_version_changes, pt.BASE_VERSION_CHANGES_SQL),
+    (pt.contact_compliance_audit, pt.CONTACT_COMPLIANCE_AUDIT_SQL),
+    (pt.message_state_reconciliation, pt.MESSAGE_STATE_RECONCILIATION_SQL),
+    (pt.pacing_plan_by_priority, pt.PACING_PLAN_BY_PRIORITY_SQL),
     (pq.campaign_config_validation, pq.CAMPAIGN_CONFIG_VALIDATION_SQL),
 ]
 
