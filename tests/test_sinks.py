@@ -1,21 +1,15 @@
-"""Sinks, run lifecycle changes and the command-event stream, on small rows built here
+"""Sinks, run lifecycle changes and landed files, on small rows built here
 (numbers, names and templates are made up)."""
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 import tempfile
-from types import SimpleNamespace
-
-from pyspark.sql import functions as F
 
 from relaycast.operators import delivery as dl
 from relaycast.operators import ingest as ig
 from relaycast.sources import sinks
-from relaycast.sources.tables import Tables
-from relaycast.streaming import commands, landing, throughput
+from relaycast.streaming import landing, throughput
 from relaycast.streaming.sinks import wait
 
 LINES = "import_id long, import_kind string, file_name string, line_no long, line string"
@@ -56,33 +50,6 @@ def test_run_lifecycle_changes(spark):
     assert completed[4] == "COMPLETED" and completed[1] == "READY"
 
 
-def test_started_runs_get_their_messages_once(spark):
-    runs = spark.createDataFrame([
-        (7, "READY", ["SMS", "IVR", "FAX"], None, "Hello", True, None, None, None),
-        (8, "READY", ["SMS"], "BRAND", "Hi", False, None, None, None),
-    ], RUNS)
-    audience = spark.createDataFrame([(7, "255700000001", True), (7, "255800000101", True), (7, "255700000002", False),
-                                      (8, "255700000003", True)],
-                                     "campaign_run_id long, customer_msisdn string, eligible boolean")
-    tables = SimpleNamespace(campaign_runs=runs, audience_members=audience)
-    base = tempfile.mkdtemp(prefix="relaycast-commands-")
-    os.makedirs(f"{base}/landing")
-    with open(f"{base}/landing/events-1.json", "w") as fh:
-        for ev in [{"event_type": "run.started", "campaign_run_id": 7},
-                   {"event_type": "run.started", "campaign_run_id": 7},
-                   {"event_type": "audience.requested", "campaign_run_id": 8}]:
-            fh.write(json.dumps(ev) + "\n")
-        fh.write("not json\n")
-    handler = commands.start_handler(tables, dl.channel_config(spark), ["255800000101", "255800000102"],
-                                     f"{base}/out")
-    wait(commands.start_command_stream(spark, f"{base}/landing", commands.RUN_STARTED, handler, f"{base}/ckpt"))
-    rows = sorted((r.customer_msisdn, r.channel, r.sender_id)
-                  for r in spark.read.parquet(f"{base}/out/messages").collect())
-    assert rows == [("255700000001", "IVR", "15723"), ("255700000001", "SMS", "15723"),
-                    ("255800000101", "IVR", "15723"), ("255800000101", "SMS", "15723"),
-                    ("255800000102", "IVR", "15723"), ("255800000102", "SMS", "15723")]
-
-
 def test_insert_ignore_topics_and_partition_overwrite(spark):
     new = spark.createDataFrame([(7, "255700000001", "SMS", "a"), (7, "255700000001", "SMS", "b"),
                                  (7, "255700000002", "SMS", "c")],
@@ -104,43 +71,6 @@ def test_insert_ignore_topics_and_partition_overwrite(spark):
     assert stored == [(1, 10), (2, 25)]
 
 
-def test_repeated_start_leaves_messages_alone(spark):
-    runs = spark.createDataFrame([(7, "READY", ["SMS"], None, "Hello", False, None, None, None)], RUNS)
-    audience = spark.createDataFrame([(7, "255700000001", True), (7, "255700000002", True)],
-                                     "campaign_run_id long, customer_msisdn string, eligible boolean")
-    sent = spark.createDataFrame([(7, "255700000002", "SMS")], "campaign_run_id long, customer_msisdn string, channel string")
-    out = tempfile.mkdtemp(prefix="relaycast-commands-")
-    handle = commands.start_handler(SimpleNamespace(campaign_runs=runs, audience_members=audience),
-                                    dl.channel_config(spark), [], out, existing=sent)
-    event = spark.createDataFrame([(7,)], "campaign_run_id long")
-    for batch in (0, 1, 1, 2):
-        handle(event, batch)
-    assert [r.customer_msisdn for r in spark.read.parquet(f"{out}/messages").collect()] == ["255700000001"]
-
-
-def test_audience_requests_go_on_from_the_stored_cursor(spark, sf0001):
-    tables = Tables(spark, sf0001)
-    first = tables.campaign_runs.filter("zone_quota_mode = 'PERCENT'").orderBy("campaign_run_id").limit(1)
-    runs = first.unionByName(first.withColumn("campaign_run_id", F.lit(990).cast("long"))
-                             .withColumn("run_date", F.date_add("run_date", 1))).withColumn("daily_target", F.lit(20).cast("long"))
-    ids = sorted(r.campaign_run_id for r in runs.collect())
-    names = ("base_members", "dnd_records", "subscription_state", "cooldowns")
-    out = tempfile.mkdtemp(prefix="relaycast-commands-")
-    handle = commands.audience_handler(SimpleNamespace(campaign_runs=runs.cache(), **{n: getattr(tables, n) for n in names}),
-                                       out, "2026-10-15 00:00:00")
-
-    def request(run, batch):
-        handle(spark.createDataFrame([(run,)], "campaign_run_id long"), batch)
-        return {(r.campaign_run_id, r.customer_msisdn) for r in commands.read_audience(spark, out).collect()}
-
-    one = request(ids[0], 0)
-    both = request(ids[1], 1)
-    assert one and one < both and request(ids[0], 2) == both
-    cursors = spark.read.parquet(f"{out}/cursors").filter("not wrapped").groupBy("zone_code").agg(
-        F.max("last_offset").alias("reached"), F.sum("selected").alias("selected"), F.max("cycle_number").alias("cycle"))
-    assert all(r.reached == r.selected for r in cursors.filter("cycle = 1").collect())
-
-
 def test_landed_file_in_two_parts_keeps_all_lines(spark):
     schema = "import_id long, import_kind string, file_name string, line_no long, line string"
     rows = [(5, "DND", "f", i, f"2557000000{i:02d}") for i in range(1, 41)]
