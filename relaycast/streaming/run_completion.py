@@ -1,103 +1,84 @@
 """Streaming run completion: one completion event per running run, emitted when its
 last pending message reaches a terminal status.
 
-Input is the ``update`` events of the message-state stream; each carries the
-message's previous and new status, so a run's pending count moves by +1/-1 per
-event (a message leaving a terminal status through a manual retry counts as pending
-again). State per run is loaded once from the message snapshot and cleared once the
-completion is emitted, so state is kept only while a run is open and no run is
-completed twice. Runs that are already complete in the snapshot are reported by
-:func:`initial_completions` when the stream starts.
+Input is the ``update`` events of the message-state stream; each carries the message's
+previous and new status, so a run's pending count moves by +1/-1 per event (a message
+leaving a terminal status through a manual retry counts as pending again). Each
+micro-batch sums these changes per run and writes the new counts of all running runs, one
+row per run, next to its completion events. A batch starts from the counts of the one
+before, so a stopped stream goes on where it was, and a repeated batch repeats nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from relaycast.functions.gateway import PENDING_STATUSES
 from relaycast.operators import delivery as dl
-from relaycast.session import ship_library
-from relaycast.streaming import enable_state_store
 from relaycast.streaming.message_state import EVENT_SCHEMA
 from relaycast.streaming.sinks import batch_folder_writer, read_batches, to_ts
 
 COMPLETION_SCHEMA = "campaign_run_id long, messages long, completed_us long"
+# ``emitted``: the run's completion event has been written.
+PROGRESS_SCHEMA = "campaign_run_id long, messages long, pending long, last_us long, emitted boolean"
 
-_STATE = StructType([StructField("messages", LongType()), StructField("pending", LongType()),
-                     StructField("last_us", LongType()), StructField("emitted", BooleanType())])
 
+def snapshot_progress(messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Message counts of all running runs before the first event."""
+    per = messages.groupBy("campaign_run_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("status").isin(*PENDING_STATUSES)).alias("pending"),
+        F.max(F.unix_micros("updated_at")).alias("last_us"))
+    running = dl.runs_with_status(runs, "RUNNING").join(per, "campaign_run_id", "left")
+    return running.fillna(0, ["messages", "pending"]).withColumn("emitted", F.lit(False))
 
-class RunCompletionProcessor(StatefulProcessor):
-    """Keyed by ``campaign_run_id``; counts pending messages from status changes."""
-
-    def __init__(self, pending_statuses=PENDING_STATUSES):
-        self.pending = frozenset(pending_statuses)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("run", _STATE)
-
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        messages, pending = int(initialState["messages"]), int(initialState["pending"])
-        last = initialState["last_us"]
-        last = None if last is None else int(last)
-        self.state.update((messages, pending, last, messages > 0 and pending == 0))
 
-    def handleInputRows(self, key, rows, timerValues):
-        value = self.state.get()
-        if value is None:
-            return  # not a running run, or already completed and closed
-        messages, pending, last, emitted = value
-        for r in rows:
-            pending += int(r["status"] in self.pending) - int(r["old_status"] in self.pending)
-            if r["updated_us"] is not None:
-                last = r["updated_us"] if last is None else max(last, r["updated_us"])
-        if not emitted and messages > 0 and pending == 0:
-            self.state.clear()
-            yield Row(campaign_run_id=int(key[0]), messages=messages, completed_us=last)
-            return
-        self.state.update((messages, pending, last, emitted))
+def _write(progress: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Completion events of runs that have none yet, then the counts."""
+    complete = (F.col("messages") > 0) & (F.col("pending") == 0)
+    batch_folder_writer(f"{out_dir}/completions")(
+        progress.filter(complete & ~F.col("emitted")).select(
+            "campaign_run_id", "messages", F.col("last_us").alias("completed_us")), batch_id)
+    batch_folder_writer(f"{out_dir}/run_progress")(progress.withColumn("emitted", F.col("emitted") | complete), batch_id)
 
-    def close(self) -> None:
-        pass
 
+def _count_changes(out_dir: str):
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        before = read_batches(updates.sparkSession, f"{out_dir}/run_progress", PROGRESS_SCHEMA).filter(
+            F.col("batch") == batch_id - 1).drop("batch")
 
-def _running_counts(messages: DataFrame, runs: DataFrame) -> DataFrame:
-    per = messages.groupBy("campaign_run_id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("status").isin(*PENDING_STATUSES)).alias("pending"),
-        F.max(F.unix_micros("updated_at")).alias("last_us"))
-    running = dl.runs_with_status(runs, "RUNNING")
-    return running.join(per, "campaign_run_id", "left").fillna(0, ["messages", "pending"])
+        def pending(status):
+            return F.coalesce(F.col(status).isin(*PENDING_STATUSES), F.lit(False)).cast("long")
 
+        changes = updates.groupBy("campaign_run_id").agg(
+            F.sum(pending("status") - pending("old_status")).alias("change"), F.max("updated_us").alias("newest_us"))
+        now = before.join(changes, "campaign_run_id", "left").select(
+            "campaign_run_id", "messages", (F.col("pending") + F.coalesce("change", F.lit(0))).alias("pending"),
+            F.greatest("last_us", "newest_us").alias("last_us"), "emitted")
+        _write(now, out_dir, batch_id)
 
-def initial_completions(messages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Running runs that are already complete in the snapshot (reported at stream start)."""
-    c = _running_counts(messages, runs).filter((F.col("messages") > 0) & (F.col("pending") == 0))
-    return c.select("campaign_run_id", "messages", F.col("last_us").alias("completed_us"))
+    return handle
 
 
 def start_run_completion_stream(spark: SparkSession, events_glob: str, messages: DataFrame, runs: DataFrame,
                                 out_dir: str, checkpoint: str, available_now: bool = True):
-    """Stream completion events into ``out_dir/completions`` from message-state events."""
-    enable_state_store(spark)
-    ship_library(spark)
-    initial_completions(messages, runs).write.mode("overwrite").parquet(f"{out_dir}/completions/batch=-1")
+    """Stream completion events into ``out_dir/completions`` from message-state events.
+
+    Runs that are already complete in the snapshot get their event at the first start.
+    """
+    if read_batches(spark, f"{out_dir}/run_progress", PROGRESS_SCHEMA).isEmpty():
+        _write(snapshot_progress(messages, runs), out_dir, -1)
     updates = (spark.readStream.schema(EVENT_SCHEMA).parquet(events_glob)
                .filter(F.col("kind") == "update").select("campaign_run_id", "status", "old_status", "updated_us"))
-    init = _running_counts(messages, runs).groupBy("campaign_run_id")
-    out = updates.groupBy("campaign_run_id").transformWithState(
-        RunCompletionProcessor(), COMPLETION_SCHEMA, "append", "None", initialState=init)
-    writer = out.writeStream.foreachBatch(batch_folder_writer(f"{out_dir}/completions")).option(
-        "checkpointLocation", checkpoint)
+    writer = updates.writeStream.foreachBatch(_count_changes(out_dir)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
 
 def read_completions(spark: SparkSession, out_dir: str) -> DataFrame:
-    c = read_batches(spark, f"{out_dir}/completions", COMPLETION_SCHEMA)
-    first = c.groupBy("campaign_run_id").agg(F.min_by(F.struct("messages", "completed_us"), "batch").alias("_c"))
-    return first.select("campaign_run_id", F.col("_c.messages").alias("messages"),
-                        to_ts("_c.completed_us").alias("completed_at"))
+    """Runs that are complete by the newest counts; a run that was reopened is left out."""
+    progress = read_batches(spark, f"{out_dir}/run_progress", PROGRESS_SCHEMA)
+    latest = progress.groupBy("campaign_run_id").agg(
+        F.max_by(F.struct("messages", "pending", "last_us"), "batch").alias("_p")).select("campaign_run_id", "_p.*")
+    return latest.filter("messages > 0 and pending = 0").select("campaign_run_id", "messages", to_ts("last_us").alias("completed_at"))
