@@ -35,6 +35,7 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under cc by sa 4 0": "cc-by-sa",
     "licensed under a creative commons attribution": "cc-by",
+    "all rights reserved": "all-rights-reserved",
 }
 CHARS_PER_ERROR = 10
 # ASCII characters other than letters and digits separate words; capitals become small.

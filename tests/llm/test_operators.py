@@ -202,6 +202,15 @@ def test_license_notices(spark, docs, none):
     assert licenses.scan(docs).count() == docs.count() and licenses.scan(none).count() == 0
 
 
+def test_every_kind_of_license_line_has_a_label(spark):
+    lines = {
+        "Released under the MIT License.": "mit", "Licensed under the Apache License, Version 2.0.": "apache",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc", "All rights reserved.": "all-rights-reserved"}
+    table = spark.createDataFrame([(f"{prose(i)}\n{line}", label) for i, (line, label) in enumerate(lines.items())], "text string, label string")
+    assert all([n.label for n in r.notices] == [r.label] for r in licenses.scan(table).collect())
+
+
 def test_quality_rules(spark, docs, none):
     # Made-up junk: every word is followed by a symbol.
     junk = [(1000 + i, " ### ".join(prose(i).split()), "en", "a", "", "") for i in range(5)]
