@@ -27,8 +27,11 @@ CORE = 0.75             # share of a group that the estimates are made from
 STEPS = 4
 CUTOFF = 33.4           # squared distance that one in a million texts of a normal spread exceeds
 MEDIAN = 3.357          # median squared distance of a normal spread in four dimensions
-#: Statistics and the least standard deviation assumed for each, so that uniform groups tolerate small deviations.
-FEATURES = {"word_length": 0.6, "symbols": 0.05, "lines": 0.2, "repeats": 0.15}
+#: Statistics and how far each must be off the mean to reject a text by itself where no other text varies: 3.5
+#: characters a word, or 5 % symbols, 80 % repeated lines or 45 % repeated words where others have none.
+ALONE = {"word_length": 3.5, "symbols": 0.05 ** 0.5, "lines": 0.8 ** 0.5, "repeats": 0.45 ** 0.5}
+#: The least standard deviations that follow; with them, uniform groups tolerate small deviations.
+FEATURES = {name: off / CUTOFF ** 0.5 for name, off in ALONE.items()}
 _PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
 
 

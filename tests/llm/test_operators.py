@@ -226,6 +226,23 @@ def test_quality_rules(spark, docs, none):
     assert outliers.judge(none).count() == 0
 
 
+def numbered(start: int, words: int) -> list[str]:
+    """Made-up words of equal length, none of them twice."""
+    return [f"w{start + i:05d}" for i in range(words)]
+
+
+def test_each_statistic_alone_rejects(spark):
+    clean = [" ".join(numbered(300 * i, 300)) for i in range(120)]
+    # Made-up junk: a symbol after two words in five, repeated short lines below a long one, a passage said twice.
+    symbols = " ".join(w + "|" * (i % 5 < 2) for i, w in enumerate(numbered(0, 300)))
+    lines = "\n".join([" ".join(numbered(0, 2000)), *["advert"] * 100])
+    repeats = " ".join(numbered(0, 98) * 2 + numbered(100, 204))
+    made = [(i, text, "en", "a", "", "") for i, text in enumerate([symbols, lines, repeats, *clean])]
+    found = {r.doc_id: r for r in outliers.judge(spark.createDataFrame(made, SCHEMA)).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert {i for i, r in found.items() if not r.kept} == {0, 1, 2}
+
+
 def test_transcripts(spark, docs, none):
     # Made-up chat turns.
     made = [(f"User: {prose(i, 9)}\nAssistant: {prose(i + 1, 9)}\nNote: more\nUser: thanks",
