@@ -7,6 +7,8 @@ of texts that lie closest together, so that junk does not widen the norm it is m
 by (minimum covariance determinant). Starting from medians and quartile ranges, each step
 re-estimates both from the closest texts under the estimate before; no step can raise the
 determinant. A text is rejected when its Mahalanobis distance is beyond any plausible one.
+Too few texts of a language and source set no norm: they are measured by all texts of their
+language, or by the whole corpus where the language is rare too.
 
 Everything runs in built-in functions. Groups are only ever summed up, never gathered.
 """
@@ -22,7 +24,7 @@ from relaycast.session import checkpoint_root
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED = 50      # percent of words in repeated three-word windows
-LEAST_GROUP = 100       # texts; smaller groups are pooled by language, then altogether
+LEAST_GROUP = 100       # texts; fewer are measured by all texts of their language, or by the whole corpus
 CORE = 0.75             # share of a group that the estimates are made from
 STEPS = 4
 CUTOFF = 33.4           # squared distance that one in a million texts of a normal spread exceeds
@@ -118,12 +120,16 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     rows = counts.withColumn("base_failed", failed).checkpoint()
 
     sizes = rows.filter("not base_failed").groupBy("cell").agg(F.count(F.lit(1)).alias("texts"))
-    small = F.sum(F.when(F.col("texts") < LEAST_GROUP, F.col("texts"))).over(Window.partitionBy("cell.lang"))
-    groups = sizes.withColumn("pooled", small).select(
-        "cell", F.when(F.col("texts") >= LEAST_GROUP, F.to_json("cell"))
-        .when(F.col("pooled") >= LEAST_GROUP, F.to_json(F.array("cell.lang"))).otherwise("").alias("group"))
+    levels = F.array(F.to_json("cell"), F.to_json(F.array("cell.lang")), F.lit(""))
+    measures = sizes.withColumn("in_lang", F.sum("texts").over(Window.partitionBy("cell.lang"))).select(
+        "cell", levels.alias("levels"), F.when(F.col("texts") >= LEAST_GROUP, levels[0])
+        .when(F.col("in_lang") >= LEAST_GROUP, levels[1]).otherwise(levels[2]).alias("measure"))
+    # A text counts for every group that some text is measured by, and is itself measured by one.
+    groups = measures.select("cell", "measure", F.explode("levels").alias("group")).join(
+        measures.select(F.col("measure").alias("group")).distinct(), "group", "left_semi").select(
+        "cell", "group", (F.col("group") == F.col("measure")).alias("measured"))
     vectors = rows.filter("not base_failed").join(groups, "cell").select(
-        F.col(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "group",
+        F.col(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "group", "measured",
         (F.col("word_chars") / F.col("n_words")).alias("word_length"), _share("n_symbols", "word_chars").alias("symbols"),
         _share("n_dup_lines", "n_lines").alias("lines"), _share("n_repeat_words", "n_words").alias("repeats"))
 
@@ -138,6 +144,6 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     scale = measured.groupBy("group").agg(
         F.greatest(F.percentile_approx("distance", 0.5) / MEDIAN, F.lit(1.0)).alias("scale"))
     result = [key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = measured.join(scale, "group").withColumn("distance", F.col("distance") / F.col("scale"))
+    judged = measured.filter("measured").join(scale, "group").withColumn("distance", F.col("distance") / F.col("scale"))
     return judged.select(*result, "distance", (F.col("distance") <= CUTOFF).alias("kept")).unionByName(
         rows.filter("base_failed").select(*result, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))

@@ -243,6 +243,18 @@ def test_each_statistic_alone_rejects(spark):
     assert {i for i, r in found.items() if not r.kept} == {0, 1, 2}
 
 
+def test_few_texts_set_no_norm_of_their_own(spark):
+    clean = [" ".join(numbered(300 * i, 300)) for i in range(122)]
+    # Made-up junk: a symbol after every word.
+    junk = [" ".join(w + "|" for w in numbered(300 * i, 300)) for i in range(8)]
+    made = [(i, text, "en", "a", "", "") for i, text in enumerate(clean[:120])]
+    made += [(1000 + i, text, "en", "rare", "", "") for i, text in enumerate(junk[:6])]
+    made += [(1006, junk[6], None, "a", "", ""), (1007, junk[7], "fr", None, "", "")]
+    made += [(2000, clean[120], "en", "rare", "", ""), (2001, clean[121], "fr", "rare", "", "")]
+    found = outliers.judge(spark.createDataFrame(made, SCHEMA)).collect()
+    assert len(found) == len(made) and {r.doc_id for r in found if not r.kept} == set(range(1000, 1008))
+
+
 def test_transcripts(spark, docs, none):
     # Made-up chat turns.
     made = [(f"User: {prose(i, 9)}\nAssistant: {prose(i + 1, 9)}\nNote: more\nUser: thanks",
