@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaycast.llm import byte_bpe, copies, language, licenses, mixing, neighbours, outliers, sharding, simhash
+from relaycast.llm import byte_bpe, copies, language, licenses, manifest, mixing, neighbours, outliers, sharding, simhash
 from relaycast.sources.tables import read_table
 
 
@@ -85,3 +85,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text statistics and whether it is kept, by fixed limits and by distance from its like."""
     return outliers.judge(read_table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's hashes up to the dataset's root, and whether the root still holds after tampering.
+
+    The tampering is a test of the manifest: half of the documents lose their line feeds.
+    """
+    docs = read_table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.when(_remainder(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    hashes = [manifest.row_hash(*map(F.col, fields), text) for text in (F.col("text"), tampered)]
+    found = manifest.manifest(docs, *hashes)
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
