@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaycast.llm import byte_bpe, copies, language, licenses, manifest, mixing, neighbours, outliers, sharding, simhash
+from relaycast.llm import (
+    byte_bpe, copies, language, licenses, manifest, mixing, neighbours, outliers, sharding, simhash, toxicity,
+)
 from relaycast.sources.tables import read_table
 
 
@@ -40,8 +42,8 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _remainder(divisor: int):
-    """The rest that the CRC-32 of a document's id leaves, which splits documents into folds."""
-    return F.crc32(F.col("doc_id").cast("string")) % divisor
+    """The rest that the CRC-32 of a document's id leaves, which splits documents into folds; -1 without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(-1))
 
 
 def token_digests(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
@@ -99,3 +101,12 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     found = manifest.manifest(docs, *hashes)
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and which sentences make it so. One fold in five is held out of the fit."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _remainder(5) == 0
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").filter(~held_out), "toxic")
+    found = toxicity.scored(docs.withColumn("held_out", held_out), model)
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")

@@ -17,3 +17,13 @@ def content(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; null has none."""
     return F.regexp_count(content(text), F.lit(WORD)).cast("long")
+
+
+def plain_table(breaks: str = "") -> bytes:
+    """Translation table for UTF-8 bytes that leaves lower-case words between spaces.
+
+    ASCII capitals become small; all other ASCII characters but letters and digits become
+    spaces, and those of ``breaks`` line feeds. Other characters stay as they are.
+    """
+    return bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 10 if chr(c) in breaks else 32
+                 for c in range(256))
