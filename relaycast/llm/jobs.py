@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaycast.llm import (
-    byte_bpe, copies, language, licenses, manifest, mixing, neighbours, outliers, sharding, simhash, toxicity,
+    byte_bpe, copies, language, licenses, manifest, mixing, neighbours, outliers, search, sharding, simhash,
+    toxicity,
 )
 from relaycast.sources.tables import read_table
 
@@ -110,3 +111,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, read_table(spark, folder, "labels").filter(~held_out), "toxic")
     found = toxicity.scored(docs.withColumn("held_out", held_out), model)
     return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark item, which may give the item away in training."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
