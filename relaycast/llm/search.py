@@ -18,6 +18,7 @@ one place. Only the best results of each task are shuffled.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -148,8 +149,8 @@ def _search(docs: DataFrame, queries: list[tuple[int, list[bytes]]], best: int)
         rows = []
         for text in texts:
             words = terms(text)
-            ids, counts = np.unique(np.array([number[w] for w in words if w in number], np.int32), return_counts=True)
-            rows.append((len(words), ids, counts.astype(np.int32)))
+            known = {number[w]: n for w, n in Counter(words).items() if w in number}
+            rows.append((len(words), np.array(list(known), np.int32), np.array(list(known.values()), np.int32)))
         return pd.DataFrame(rows, columns=["n", "ids", "counts"])
 
     vectors = docs.select("key", count("text").alias("of")).select("key", "of.*").filter("n > 0").checkpoint()
