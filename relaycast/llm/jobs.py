@@ -17,9 +17,8 @@ from relaycast.sources.tables import read_table
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, with its source's size and target."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mixing.mix_plan(docs).select(
-        F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", "taken", "shard")
+    return mixing.mix_plan(read_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "shards")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

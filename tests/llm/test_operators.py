@@ -84,17 +84,34 @@ def test_quotas_follow_the_highest_quotients(spark):
 
 def test_mix(docs, rows, none):
     plan = mixing.mix_plan(docs).collect()
-    taken, target = {}, {}
+    text, source = {i: t for i, t, *_ in rows}, {i: s for i, _, _, s, *_ in rows}
+    taken, target, total = {}, {}, {}
     for r in plan:
-        assert r["size"] == len((r.row.text or "").split()) and 0 <= r.taken <= 2 * r["size"]
-        taken[r.row.source] = taken.get(r.row.source, 0) + r.taken
-        target[r.row.source] = r.target
-    assert len(plan) == len(rows)
-    assert all(abs(taken[s] - target[s]) <= 2 * mixing.BLOCK_WORDS for s in target)
+        s = source[r.doc_id]
+        assert r["size"] == len((text[r.doc_id] or "").split()) and r.taken == len(r.shards) * r["size"] <= 2 * r["size"]
+        taken[s], target[s] = taken.get(s, 0) + r.taken, r.target
+        total[s] = total.get(s, 0) + r["size"]
+        assert all(0 <= shard < 24 for shard in r.shards)
+    assert len(plan) == len(rows) and {r.source_size for r in plan} == set(total.values())
+    longest = max(r["size"] for r in plan)
+    assert all(abs(taken[s] - target[s]) <= longest / 2 + mixing.BLOCK_WORDS for s in target)
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns
-    assert sum(len(r.text.split()) for r in mixed.collect()) == sum(taken.values())
-    assert mixing.mix(none).count() == 0
+    assert sorted((r.doc_id or -1, r.text) for r in mixed.collect()) == sorted(
+        (r.doc_id or -1, text[r.doc_id]) for r in plan for _ in r.shards)
+    assert mixing.mix(none).count() == mixing.mix_plan(none).count() == 0
+
+
+def test_long_documents_stay_whole_and_targets_are_met(spark):
+    # Three sources of made-up texts, each with one that holds a fifth of its words.
+    made = [(i, "word " * (2000 if i < 3 else 10 + i % 40), "en", "abc"[i % 3], "", "") for i in range(900)]
+    table = spark.createDataFrame(made, SCHEMA)
+    plan = mixing.mix_plan(table).collect()
+    for s in range(3):
+        taken, target = sum(r.taken for r in plan if r.doc_id % 3 == s), next(r.target for r in plan if r.doc_id % 3 == s)
+        assert abs(taken - target) <= 2 * mixing.BLOCK_WORDS
+    sizes = {r.doc_id: r["size"] for r in plan}
+    assert all(len(r.text.split()) == sizes[r.doc_id] for r in mixing.mix(table).collect())
 
 
 def test_simhash_matches_its_definition():
