@@ -30,4 +30,5 @@ def message_type(message: Column) -> Column:
 
 
 def is_human(message: Column) -> Column:
-    return F.coalesce(message_type(message) == F.lit("human"), F.lit(False))
+    """Whether the text is valid JSON of type ``human``; path lookups alone also accept text that only resembles it."""
+    return F.coalesce((message_type(message) == F.lit("human")) & F.try_parse_json(message).isNotNull(), F.lit(False))

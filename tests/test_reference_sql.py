@@ -9,6 +9,7 @@ from relaycast.plans import audience as pu
 from relaycast.plans import audits as pt
 from relaycast.plans import delivery as pd_
 from relaycast.plans import ingest as pi
+from relaycast.plans import publishing as pp
 from relaycast.plans import quality as pq
 from tests.conftest import assert_same_rows, duck
 
@@ -39,6 +40,7 @@ CASES = [
     (pd_.run_transition_guard, pd_.RUN_TRANSITION_GUARD_SQL),
     (pd_.materialize_run_messages, pd_.MATERIALIZE_RUN_MESSAGES_SQL),
     (pd_.dead_letter_messages, pd_.DEAD_LETTER_MESSAGES_SQL),
+    (pp.retry_effectiveness, pp.RETRY_EFFECTIVENESS_SQL),
     (pi.landing_inventory, pi.LANDING_INVENTORY_SQL),
     (pi.duplicate_file_detection, pi.DUPLICATE_FILE_DETECTION_SQL),
     (pu.eligibility_funnel, pu.ELIGIBILITY_FUNNEL_SQL),
