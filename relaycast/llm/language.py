@@ -34,7 +34,8 @@ def codewords(languages: int, seed: int = 0) -> np.ndarray:
         splits = range(1, max(2, 1 << (languages - 1)))
         return np.array([[1 if i and s >> (i - 1) & 1 else -1 for s in splits] for i in range(languages)])
     random = np.random.default_rng(seed)
-    draws = [random.choice([-1, 1], (languages, 12 * int(np.ceil(np.log2(languages))))) for _ in range(200)]
+    halves = np.tile(np.where(np.arange(languages) % 2, 1, -1), (12 * int(np.ceil(np.log2(languages))), 1))
+    draws = [random.permuted(halves, axis=1).T for _ in range(200)]
     return min(draws, key=lambda m: (m @ m.T - 10**6 * np.eye(languages)).max())
 
 

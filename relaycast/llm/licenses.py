@@ -11,6 +11,7 @@ Plain phrases are looked up as well, word for word, and count wherever they stan
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -20,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relaycast.llm.words import plain_table
 from relaycast.session import ship_library
 
 #: Phrases that name a license, and its label.
@@ -38,8 +40,7 @@ NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 CHARS_PER_ERROR = 10
-# ASCII characters other than letters and digits separate words; capitals become small.
-_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+_WORDS = plain_table()
 
 
 def plain_words(text: str | None) -> str:
@@ -48,6 +49,15 @@ def plain_words(text: str | None) -> str:
     return f" {b' '.join(words).decode()} " if words else ""
 
 
+def spaces_before(plain: str, places: list[int]) -> list[int]:
+    """Number of spaces in front of each of the ascending places, counted in one pass."""
+    total, at, found = 0, 0, []
+    for place in places:
+        total, at = total + plain.count(" ", at, place), place
+        found.append(total)
+    return found
+
+
 class NoticeFinder:
     """Finds notices in texts made by :func:`plain_words`."""
 
@@ -81,11 +91,13 @@ class NoticeFinder:
                 if match:
                     found.append((sum(match.fuzzy_counts), match.start(), match.end(), label))
                     searched[n] = match.end()
-        kept: list[tuple[str, int, int, int]] = []
+        kept: list[tuple[int, int, str, int]] = []
         for errors, start, end, label in sorted(found):
-            if all(end <= a or b <= start for _, a, b, _ in kept):
-                kept.append((label, start, end, errors))
-        return sorted(kept, key=lambda x: x[1])
+            # Kept notices do not overlap, so only the neighbours can be in the way.
+            at = bisect(kept, (start,))
+            if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+                kept.insert(at, (start, end, label, errors))
+        return [(label, start, end, errors) for start, end, label, errors in kept]
 
 
 def scan(docs: DataFrame, text: str = "text", phrases: dict[str, str] | None = None,
@@ -109,12 +121,12 @@ def scan(docs: DataFrame, text: str = "text", phrases: dict[str, str] | None = N
             plain = plain_words(text)
             exact = []
             for phrase, label in phrases.items():
-                at = plain.find(f" {phrase} ")
-                while at >= 0:
-                    exact.append({"label": label, "word": plain.count(" ", 0, at)})
-                    at = plain.find(f" {phrase} ", at + 1)
-            near = [{"label": label, "word": plain.count(" ", 0, a) - 1, "words": plain.count(" ", a, b) + 1,
-                     "similarity": 1 - errors / max(b - a, 1)} for label, a, b, errors in finder.find(plain)]
+                places = [m.start() for m in regex.finditer(f" {regex.escape(phrase)} ", plain, overlapped=True)]
+                exact += [{"label": label, "word": n} for n in spaces_before(plain, places)]
+            found = finder.find(plain)
+            before = spaces_before(plain, [a for _, a, *_ in found])
+            near = [{"label": label, "word": n - 1, "words": plain.count(" ", a, b) + 1,
+                     "similarity": 1 - errors / max(b - a, 1)} for n, (label, a, b, errors) in zip(before, found)]
             return max(plain.count(" ") - 1, 0), exact, near
 
         for texts in batches:

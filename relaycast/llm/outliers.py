@@ -7,24 +7,26 @@ of texts that lie closest together, so that junk does not widen the norm it is m
 by (minimum covariance determinant). Starting from medians and quartile ranges, each step
 re-estimates both from the closest texts under the estimate before; no step can raise the
 determinant. A text is rejected when its Mahalanobis distance is beyond any plausible one.
-Too few texts of a language and source set no norm: they are measured by all texts of their
-language, or by the whole corpus where the language is rare too.
+A few texts of a language and source set no norm of their own: every estimate is drawn towards
+that of the whole language, which counts like ``PRIOR`` further texts, and a language's
+estimate in the same way towards that of the whole corpus.
 
 Everything runs in built-in functions. Groups are only ever summed up, never gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaycast.llm.words import SPACES, WORD, content
+from relaycast.operators.joins import join_small
 from relaycast.session import checkpoint_root
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED = 50      # percent of words in repeated three-word windows
-LEAST_GROUP = 100       # texts; fewer are measured by all texts of their language, or by the whole corpus
+PRIOR = 100             # texts that the norm of the language, or of the corpus, counts for
 CORE = 0.75             # share of a group that the estimates are made from
 STEPS = 4
 CUTOFF = 33.4           # squared distance that one in a million texts of a normal spread exceeds
@@ -81,27 +83,47 @@ def _distance() -> Column:
     return sum((y * y for y in steps[1:]), steps[0] * steps[0])
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance for each group, with the least deviations added."""
-    names = list(FEATURES)
-    found = rows.groupBy("group").agg(
-        *[F.avg(x).alias(f"mean_{i}") for i, x in enumerate(names)],
-        *[F.covar_pop(names[i], names[j]).alias(f"c_{i}{j}") for i, j in _PAIRS])
+def _drawn(found: DataFrame) -> DataFrame:
+    """Means and Cholesky factors of groups, each drawn towards the group above it.
+
+    ``found`` has ``group``, ``above`` (null for the corpus), ``depth``, ``texts``, ``mean_i`` and the
+    covariances ``c_ij``. The group above has the weight of ``PRIOR`` texts.
+    """
+    means, spreads = [f"mean_{i}" for i in range(len(FEATURES))], [f"c_{i}{j}" for i, j in _PAIRS]
+    found = found.checkpoint()
+    done = level = found.filter("depth = 0").select("group", *means, *spreads)
+    own, other = F.col("texts") / (F.col("texts") + PRIOR), PRIOR / (F.col("texts") + PRIOR)
+    for depth in (1, 2):
+        above = level.select(F.col("group").alias("above"), *[F.col(c).alias(f"above_{c}") for c in means + spreads])
+        level = found.filter(F.col("depth") == depth).join(above, "above").select(
+            "group", *[(own * F.col(x) + other * F.col(f"above_{x}")).alias(x) for x in means + spreads])
+        done = done.unionByName(level)
     for i, j in _PAIRS:
-        value = F.col(f"c_{i}{j}") + (FEATURES[names[i]] ** 2 if i == j else 0.0)
+        value = F.col(f"c_{i}{j}") + (list(FEATURES.values())[i] ** 2 if i == j else 0.0)
         for k in range(j):
             value = value - F.col(f"l_{i}{k}") * F.col(f"l_{j}{k}")
-        found = found.withColumn(f"l_{i}{j}", F.sqrt(value) if i == j else value / F.col(f"l_{j}{j}"))
-    return found.select("group", *[f"mean_{i}" for i in range(len(names))], *[f"l_{i}{j}" for i, j in _PAIRS])
+        done = done.withColumn(f"l_{i}{j}", F.sqrt(value) if i == j else value / F.col(f"l_{j}{j}"))
+    return done.select("group", *means, *[f"l_{i}{j}" for i, j in _PAIRS])
+
+
+_GROUP = ["group", "above", "depth"]
+
+
+def _estimates(rows: DataFrame) -> DataFrame:
+    """Estimates from the mean and covariance of each group."""
+    names = list(FEATURES)
+    return _drawn(rows.groupBy(*_GROUP).agg(
+        F.count(F.lit(1)).alias("texts"), *[F.avg(x).alias(f"mean_{i}") for i, x in enumerate(names)],
+        *[F.covar_pop(names[i], names[j]).alias(f"c_{i}{j}") for i, j in _PAIRS]))
 
 
 def _first_estimates(rows: DataFrame) -> DataFrame:
-    """Medians, and deviations from quartile ranges, for each group."""
-    quartiles = rows.groupBy("group").agg(*[
+    """Estimates from the medians and quartile ranges of each group."""
+    quartiles = rows.groupBy(*_GROUP).agg(F.count(F.lit(1)).alias("texts"), *[
         F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(x) for x in FEATURES])
-    spread = {i: F.greatest((F.col(x)[2] - F.col(x)[0]) / 1.349, F.lit(least)) for i, (x, least) in enumerate(FEATURES.items())}
-    return quartiles.select("group", *[F.col(x)[1].alias(f"mean_{i}") for i, x in enumerate(FEATURES)],
-                            *[(spread[i] if i == j else F.lit(0.0)).alias(f"l_{i}{j}") for i, j in _PAIRS])
+    spread = [((F.col(x)[2] - F.col(x)[0]) / 1.349) ** 2 for x in FEATURES]
+    return _drawn(quartiles.select(*_GROUP, "texts", *[F.col(x)[1].alias(f"mean_{i}") for i, x in enumerate(FEATURES)],
+                                   *[(spread[i] if i == j else F.lit(0.0)).alias(f"c_{i}{j}") for i, j in _PAIRS]))
 
 
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -119,31 +141,26 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     rows = counts.withColumn("base_failed", failed).checkpoint()
 
-    sizes = rows.filter("not base_failed").groupBy("cell").agg(F.count(F.lit(1)).alias("texts"))
-    levels = F.array(F.to_json("cell"), F.to_json(F.array("cell.lang")), F.lit(""))
-    measures = sizes.withColumn("in_lang", F.sum("texts").over(Window.partitionBy("cell.lang"))).select(
-        "cell", levels.alias("levels"), F.when(F.col("texts") >= LEAST_GROUP, levels[0])
-        .when(F.col("in_lang") >= LEAST_GROUP, levels[1]).otherwise(levels[2]).alias("measure"))
-    # A text counts for every group that some text is measured by, and is itself measured by one.
-    groups = measures.select("cell", "measure", F.explode("levels").alias("group")).join(
-        measures.select(F.col("measure").alias("group")).distinct(), "group", "left_semi").select(
-        "cell", "group", (F.col("group") == F.col("measure")).alias("measured"))
-    vectors = rows.filter("not base_failed").join(groups, "cell").select(
-        F.col(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "group", "measured",
+    # A text counts for its language and source, for its language and for the corpus.
+    names = F.array(F.lit(""), F.to_json(F.array("cell.lang")), F.to_json("cell"))
+    vectors = rows.filter("not base_failed").select(
+        F.col(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (F.col("word_chars") / F.col("n_words")).alias("word_length"), _share("n_symbols", "word_chars").alias("symbols"),
-        _share("n_dup_lines", "n_lines").alias("lines"), _share("n_repeat_words", "n_words").alias("repeats"))
+        _share("n_dup_lines", "n_lines").alias("lines"), _share("n_repeat_words", "n_words").alias("repeats"),
+        names.alias("names"), F.posexplode(names).alias("depth", "group")).withColumn(
+        "above", F.when(F.col("depth") > 0, F.element_at("names", F.col("depth")))).drop("names")
 
-    estimates = _first_estimates(vectors).checkpoint()
+    estimates = _first_estimates(vectors)
     for _ in range(STEPS):
-        measured = vectors.join(estimates, "group").withColumn("distance", _distance())
+        measured = join_small(vectors, estimates, "group").withColumn("distance", _distance())
         limits = measured.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("limit"))
-        core = measured.select("group", "distance", *FEATURES).join(limits, "group").filter("distance <= limit")
-        estimates = _estimates(core).checkpoint()
-    measured = vectors.join(estimates, "group").withColumn("distance", _distance())
+        estimates = _estimates(join_small(measured, limits, "group").filter("distance <= limit"))
+    measured = join_small(vectors.filter("depth = 2"), estimates, "group").withColumn("distance", _distance())
     # The core is narrower than the whole; the median distance tells by how much.
-    scale = measured.groupBy("group").agg(
-        F.greatest(F.percentile_approx("distance", 0.5) / MEDIAN, F.lit(1.0)).alias("scale"))
+    widths = measured.groupBy("group").agg(
+        F.count(F.lit(1)).alias("texts"), F.log(F.greatest(F.percentile_approx("distance", 0.5) / MEDIAN, F.lit(1.0))).alias("width"))
+    scale = widths.select("group", F.exp(F.col("width") * F.col("texts") / (F.col("texts") + PRIOR)).alias("scale"))
     result = [key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = measured.filter("measured").join(scale, "group").withColumn("distance", F.col("distance") / F.col("scale"))
+    judged = join_small(measured, scale, "group").withColumn("distance", F.col("distance") / F.col("scale"))
     return judged.select(*result, "distance", (F.col("distance") <= CUTOFF).alias("kept")).unionByName(
         rows.filter("base_failed").select(*result, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))

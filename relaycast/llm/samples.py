@@ -10,10 +10,11 @@ _MIX = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
 
 
 def labelled_sample(rows: DataFrame, label: str, most: int, seed: int = 0) -> DataFrame:
-    """About ``most`` rows of each label, never more than twice that many, without repeated rows.
+    """About ``most`` rows of each label, without repeated rows.
 
     Rows are chosen by a hash of their content, at a rate that follows from the label's
-    count; rows without a label are left out. Labels are expected to be few.
+    count, so for a few hundred and more, twice as many never come about in practice. Rows
+    without a label are left out. Labels are expected to be few.
     """
     rows = rows.filter(F.col(label).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
@@ -21,7 +22,7 @@ def labelled_sample(rows: DataFrame, label: str, most: int, seed: int = 0) -> Da
         return rows.limit(0)
     rate = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, most / n))])
     share = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(1 << 30)) / float(1 << 30)
-    return rows.filter(share < F.element_at(rate, F.col(label))).dropDuplicates().limit(2 * most * len(counts))
+    return rows.filter(share < F.element_at(rate, F.col(label))).dropDuplicates()
 
 
 def trigram_counts(data: bytes, size: int) -> np.ndarray:

@@ -6,6 +6,8 @@ import hashlib
 import os
 import random
 import re
+import time
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -198,6 +200,15 @@ def test_language(spark, docs, none):
     assert {r.lang_pred for r in language.identify(docs, language.fit(none)).collect()} == {"und"}
 
 
+def test_many_languages(spark):
+    # Nine made-up languages, each with its own syllables.
+    made = [(i, " ".join(random.Random(i).choices([f"{a}{b}{a}" for b in "aeiou"], k=40)), a) for a in "bdfgklmnp" for i in range(20)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    codes = language.codewords(9)
+    assert (abs(codes.sum(axis=0)) == 1).all() and min((a != b).sum() for a, b in combinations(codes, 2)) > 12
+    assert all(r.lang_pred == r.lang for r in language.identify(table, language.fit(table)).collect())
+
+
 def test_quality_votes(spark, docs, none):
     texts = [(i, prose(i) if i % 2 else " | ".join(prose(i).split())) for i in range(80)]
     table = spark.createDataFrame(texts, "doc_id long, text string")
@@ -219,6 +230,15 @@ def test_license_notices(spark, docs, none):
     assert licenses.scan(docs).count() == docs.count() and licenses.scan(none).count() == 0
 
 
+def test_many_notices_in_one_text_take_seconds(spark):
+    text = "all rights reserved and mit license " * 100_000
+    start = time.monotonic()
+    found = licenses.NoticeFinder(licenses.NOTICES).find(licenses.plain_words(text))
+    row = licenses.scan(spark.createDataFrame([(text[:36_000],)], "text string")).first()
+    assert len(found) == 100_000 and time.monotonic() - start < 90
+    assert [p.word for p in row.phrases] == list(range(4, 6000, 6)) and [n.word for n in row.notices] == list(range(0, 6000, 6))
+
+
 def test_every_kind_of_license_line_has_a_label(spark):
     lines = {
         "Released under the MIT License.": "mit", "Licensed under the Apache License, Version 2.0.": "apache",
