@@ -19,7 +19,6 @@ from relaycast.operators import delivery as dl
 from relaycast.streaming.message_state import EVENT_SCHEMA
 from relaycast.streaming.sinks import batch_folder_writer, read_batches, to_ts
 
-COMPLETION_SCHEMA = "campaign_run_id long, messages long, completed_us long"
 # ``emitted``: the run's completion event has been written.
 PROGRESS_SCHEMA = "campaign_run_id long, messages long, pending long, last_us long, emitted boolean"
 
