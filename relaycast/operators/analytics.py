@@ -122,12 +122,12 @@ def run_windows(runs: DataFrame, as_of) -> DataFrame:
                        F.coalesce("completed_at", ts).alias("window_end"))
 
 
-def decode_chat(chat_history: DataFrame) -> DataFrame:
-    """Every chat row with its session decoded and the human-message flag."""
+def decode_chat(chat_history: DataFrame, *kept: str) -> DataFrame:
+    """Every chat row with its session decoded and the human-message flag, and the columns ``kept`` as they are."""
     sid = F.col("session_id")
     return chat_history.select(
         "id", chat.session_well_formed(sid).alias("well_formed"), chat.session_msisdn(sid).alias("msisdn"),
-        chat.session_day(sid).alias("day"), chat.is_human(F.col("message")).alias("is_human"))
+        chat.session_day(sid).alias("day"), chat.is_human(F.col("message")).alias("is_human"), *kept)
 
 
 def chat_daily_activity(chat_history: DataFrame) -> DataFrame:
