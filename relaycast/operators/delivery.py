@@ -140,12 +140,16 @@ def claimable_messages(messages: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def dispatch_commands(messages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Keyed commands ``(topic, key, value)`` for the claimable messages.
+    """Keyed commands ``(topic, key, value)`` for the claimable messages."""
+    return commands_of(claimable_messages(messages, runs))
+
+
+def commands_of(m: DataFrame) -> DataFrame:
+    """The command that sends each of the given messages, keyed for its channel's topic.
 
     ``value`` is a JSON object; a null body is written as JSON null. Republishing the
     same messages produces the same commands, which the consumer treats idempotently.
     """
-    m = claimable_messages(messages, runs)
     body = F.struct("message_id", "campaign_run_id", "customer_msisdn", "channel",
                     F.col("message_body").alias("text"), "sender_id")
     return m.select("message_id", gw.dispatch_topic(F.col("channel")).alias("topic"),

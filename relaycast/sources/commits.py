@@ -14,7 +14,7 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-_ENTRY = "number long, key string, folder string"
+_ENTRY = "number long, key string, folder string, parts array<string>"
 
 
 class CommitConflict(RuntimeError):
@@ -32,7 +32,7 @@ class CommitLog:
         return file.getFileSystem(self.spark._jsc.hadoopConfiguration()), file
 
     def entries(self) -> list:
-        """All commits in order, as rows with ``number``, ``key`` and ``folder``."""
+        """All commits in order, as rows with ``number``, ``key``, ``folder`` and the names of their ``parts``."""
         store, folder = self._file(".")
         if not store.exists(folder):
             return []
@@ -49,6 +49,12 @@ class CommitLog:
             return None
         return self.spark.read.parquet(*[f"{self.path}/data/{folder}/{part}" for folder in newest.values()])
 
+    def read_parts(self, part: str, first: int = 1, last: int | None = None) -> DataFrame | None:
+        """Rows of ``part`` from the commits numbered ``first`` to ``last`` that have it; None if there are none."""
+        folders = [e.folder for e in self.entries()
+                   if first <= e.number and (last is None or e.number <= last) and part in (e.parts or [])]
+        return self.spark.read.parquet(*[f"{self.path}/data/{folder}/{part}" for folder in folders]) if folders else None
+
     def commit(self, key: str, parts: dict[str, DataFrame], expected: int | None = None, once: bool = False) -> int:
         """Add a commit, which replaces earlier ones of its key, and return its number.
 
@@ -63,13 +69,13 @@ class CommitLog:
         for name, rows in parts.items():
             rows.write.parquet(f"{self.path}/data/{folder}/{name}")
         number = (self.number() if expected is None else expected) + 1
-        while not self._add(number, key, folder):
+        while not self._add(number, key, folder, list(parts)):
             if expected is not None:
                 raise CommitConflict(f"commit {number} of {self.path} is taken")
             number += 1
         return number
 
-    def _add(self, number: int, key: str, folder: str) -> bool:
+    def _add(self, number: int, key: str, folder: str, parts: list[str]) -> bool:
         store, file = self._file(f"{number:012d}.json")
         try:
             out = store.create(file, False)
@@ -77,6 +83,7 @@ class CommitLog:
             if store.exists(file):
                 return False
             raise
-        out.write(bytearray(json.dumps({"number": number, "key": key, "folder": folder}).encode()))
+        entry = {"number": number, "key": key, "folder": folder, "parts": parts}
+        out.write(bytearray(json.dumps(entry).encode()))
         out.close()
         return True

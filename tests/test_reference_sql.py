@@ -7,8 +7,10 @@ import pytest
 from relaycast.plans import analytics as pa
 from relaycast.plans import audience as pu
 from relaycast.plans import audits as pt
+from relaycast.plans import customers as pc
 from relaycast.plans import delivery as pd_
 from relaycast.plans import ingest as pi
+from relaycast.plans import operations as po
 from relaycast.plans import publishing as pp
 from relaycast.plans import quality as pq
 from tests.conftest import assert_same_rows, duck
@@ -68,11 +70,23 @@ CASES = [
     (pt.contact_compliance_audit, pt.CONTACT_COMPLIANCE_AUDIT_SQL),
     (pt.message_state_reconciliation, pt.MESSAGE_STATE_RECONCILIATION_SQL),
     (pt.pacing_plan_by_priority, pt.PACING_PLAN_BY_PRIORITY_SQL),
+    (pc.customer_contact_profile, pc.CUSTOMER_CONTACT_PROFILE_SQL),
+    (pc.engagement_attribution, pc.ENGAGEMENT_ATTRIBUTION_SQL),
+    (po.materialize_run_messages, pd_.MATERIALIZE_RUN_MESSAGES_SQL),
+    (po.apply_attempt_outcomes, pd_.APPLY_ATTEMPT_OUTCOMES_SQL),
+    (po.due_retries, pd_.DUE_RETRIES_SQL),
+    (po.manual_retry, pd_.MANUAL_RETRY_SQL),
+    (po.run_completion, pd_.RUN_COMPLETION_SQL),
+    (po.stop_run, pd_.STOP_RUN_SQL),
+    (po.pause_run, pd_.PAUSE_RUN_SQL),
+    (po.resume_paused_runs, pd_.RESUME_PAUSED_RUNS_SQL),
+    (po.subscription_sync, pq.SUBSCRIPTION_SYNC_SQL),
+    (po.cooldown_refresh, pq.COOLDOWN_REFRESH_SQL),
     (pq.campaign_config_validation, pq.CAMPAIGN_CONFIG_VALIDATION_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__module__}.{c[0].__name__}" for c in CASES])
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, job, sql, folder_name):
     from tests.conftest import data_root
