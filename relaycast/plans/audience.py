@@ -13,7 +13,8 @@ from relaycast.sources.tables import Tables
 AS_OF = params.ELIGIBILITY_AS_OF
 
 
-def _reasons(spark: SparkSession, folder: str, as_of):
+def eligibility(spark: SparkSession, folder: str, as_of=AS_OF):
+    """Runs with their eligibility profiles, and each profile's candidates with the reason that excludes them."""
     t = Tables(spark, folder)
     runs_p = el.with_profiles(t.campaign_runs, as_of)
     reasons = el.candidate_reasons(runs_p, t.base_members, t.dnd_records, t.subscription_state, t.cooldowns)
@@ -21,12 +22,12 @@ def _reasons(spark: SparkSession, folder: str, as_of):
 
 
 def eligibility_funnel(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    runs_p, reasons = _reasons(spark, folder, as_of)
+    runs_p, reasons = eligibility(spark, folder, as_of)
     return el.funnel(runs_p, reasons)
 
 
 def eligible_by_zone(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    runs_p, reasons = _reasons(spark, folder, as_of)
+    runs_p, reasons = eligibility(spark, folder, as_of)
     return el.eligible_by_zone(runs_p, reasons)
 
 
@@ -44,7 +45,7 @@ def dnd_impact_by_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_exclusion_reasons(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    runs_p, reasons = _reasons(spark, folder, as_of)
+    runs_p, reasons = eligibility(spark, folder, as_of)
     return el.reasons_per_run(runs_p, reasons)
 
 
@@ -61,13 +62,13 @@ def zone_quota_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_run_audience(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    runs_p, reasons = _reasons(spark, folder, as_of)
+    runs_p, reasons = eligibility(spark, folder, as_of)
     audience, _ = rot.generate_run_audience(runs_p, reasons)
     return audience
 
 
 def rotation_cursor_advance(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    runs_p, reasons = _reasons(spark, folder, as_of)
+    runs_p, reasons = eligibility(spark, folder, as_of)
     _, cursors = rot.generate_run_audience(runs_p, reasons)
     return cursors.select("campaign_run_id", "zone_code", "total_eligible", "selected", "last_offset",
                           "cycle_number", "wrapped")

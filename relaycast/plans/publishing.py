@@ -12,8 +12,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaycast.operators import consolidation, ingest, lifecycle, outbox, reach
-from relaycast.plans import audience
+from relaycast.operators import analytics, consolidation, eligibility, ingest, lifecycle, outbox, reach, rotation
+from relaycast.plans import audience, params
 from relaycast.session import checkpoint_root
 from relaycast.sources.commits import CommitLog
 from relaycast.sources.sinks import overwrite_partitions
@@ -24,14 +24,39 @@ def _folder(spark: SparkSession, name: str, out: str | None) -> str:
     return out or f"{checkpoint_root(spark)}/{name}-{uuid4().hex}"
 
 
+def _store_staging(log: CommitLog, lines: DataFrame, stage) -> DataFrame:
+    """Staged rows of the landed ``lines``; rows, summaries and the imports' new status appear together."""
+    key = f"staging-{consolidation.files_digest(lines)}"
+    if all(e.key != key for e in log.entries()):
+        rows = stage(lines).checkpoint()
+        imports = ingest.staging_summary(rows).withColumn("status", F.lit("PREVIEW_READY"))
+        log.commit(key, {"rows": rows, "imports": imports}, once=True)
+    return log.read("rows", key)
+
+
 def staged_imports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Stages all landed files; rows, summaries and the imports' new status appear together."""
-    log = CommitLog(spark, _folder(spark, "staging", out))
-    lines = Tables(spark, folder).contact_lines
-    rows = ingest.stage(lines).checkpoint()
-    imports = ingest.staging_summary(rows).withColumn("status", F.lit("PREVIEW_READY"))
-    log.commit(f"staging-{consolidation.files_digest(lines)}", {"rows": rows, "imports": imports}, once=True)
-    return log.read("rows", f"staging-{consolidation.files_digest(lines)}")
+    """Stages all landed contact files; the same files are staged once."""
+    checkpoint_root(spark)
+    return _store_staging(CommitLog(spark, _folder(spark, "staging", out)), Tables(spark, folder).contact_lines, ingest.stage)
+
+
+def staged_partner_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stages all landed partner files by their declared columns; the same files are staged once."""
+    checkpoint_root(spark)
+    return _store_staging(CommitLog(spark, _folder(spark, "partners", out)), Tables(spark, folder).partner_lines, ingest.stage_profiled)
+
+
+def dnd_lists(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Makes every staged do-not-disturb import the next version of its list, once."""
+    log = CommitLog(spark, _folder(spark, "dnd", out))
+    t = Tables(spark, folder)
+    key = f"dnd-{consolidation.files_digest(t.contact_lines)}"
+    checkpoint_root(spark)
+    if all(e.key != key for e in log.entries()):
+        rows = ingest.commit_dnd_lists(ingest.stage(t.contact_lines), t.contact_lines, t.dnd_records).checkpoint()
+        versions = rows.groupBy("dnd_list_id", "list_name", "list_version").agg(F.count(F.lit(1)).alias("records"))
+        log.commit(key, {"rows": rows, "versions": versions.withColumn("status", F.lit("READY"))}, once=True)
+    return log.read("rows", key)
 
 
 def base_versions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -48,7 +73,7 @@ def base_versions(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 
 def run_audiences(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Stores the next audience of every run with its cursors, in one commit.
+    """Stores the next audience of every run with its cursors, header and new status, in one commit.
 
     The commit fails if another job has stored audiences since this one started, so no two
     jobs hand out the same slice. Runs that have an audience keep it.
@@ -56,11 +81,55 @@ def run_audiences(spark: SparkSession, folder: str, out: str | None = None) -> D
     log = CommitLog(spark, _folder(spark, "audiences", out))
     number = log.number()
     if number == 0:
-        log.commit("audiences", {"members": audience.generate_run_audience(spark, folder),
-                                 "cursors": audience.rotation_cursor_advance(spark, folder)}, expected=number)
+        checkpoint_root(spark)
+        runs, reasons = audience.eligibility(spark, folder)
+        reasons = reasons.checkpoint()
+        members, cursors = rotation.generate_run_audience(runs, reasons)
+        members = members.checkpoint()
+        ready = members.groupBy("campaign_run_id").agg(F.count(F.lit(1)).alias("selected")).withColumn("status", F.lit("READY"))
+        log.commit("audiences", {"members": members, "cursors": cursors, "runs": ready, "headers": eligibility.funnel(runs, reasons)},
+                   expected=number)
     return log.read("members")
 
 
+def exclusion_reasons(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stores why each candidate of each run is excluded, with the counts by reason; replaces what was stored before."""
+    log = CommitLog(spark, _folder(spark, "reasons", out))
+    checkpoint_root(spark)
+    runs, reasons = audience.eligibility(spark, folder)
+    reasons = reasons.checkpoint()
+    log.commit("reasons", {"reasons": eligibility.reasons_per_run(runs, reasons), "headers": eligibility.funnel(runs, reasons)})
+    return log.read("reasons")
+
+
+def run_rollups(spark: SparkSession, folder: str, out: str | None = None, as_of=params.ANALYTICS_AS_OF,
+                refresh: bool = False) -> DataFrame:
+    """Stores every run's metrics with their breakdowns by zone, channel, customer group, chat and provider.
+
+    Results stored before are kept for runs that are not RUNNING, unless ``refresh`` is set.
+    """
+    log = CommitLog(spark, _folder(spark, "rollups", out))
+    number, stored, t = log.number(), log.read("rollup"), Tables(spark, folder)
+    key, runs, kept = "campaign_run_id", t.campaign_runs, None
+    if stored is not None and not refresh:
+        kept = stored.select(key).join(runs.filter("status <> 'RUNNING'").select(key), key)
+        runs = runs.join(kept, key, "left_anti")
+    members, messages = (rows.join(runs.select(key), key, "left_semi") for rows in (t.audience_members, t.messages))
+    per_user = analytics.chat_engagement_per_user(t.chat_history, members, runs, as_of)
+    parts = {
+        "rollup": analytics.run_analytics_rollup(runs, members, messages, t.chat_history, t.provider_activity, as_of),
+        "zones": analytics.zone_status_breakdown(members, messages),
+        "channels": analytics.channel_status_breakdown(messages),
+        "demographics": analytics.demographic_status_breakdown(runs, members, messages, t.base_members),
+        "chat": analytics.chat_engagement_summary(per_user, runs),
+        "providers": analytics.provider_engagement(t.provider_activity, members, runs, as_of),
+    }
+    if kept is not None:
+        parts = {name: rows.unionByName(log.read(name).join(kept, key, "left_semi")) for name, rows in parts.items()}
+    log.commit("rollups", parts, expected=number)
+    return log.read("rollup")
+
+
 def consolidated_contact_base(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merges all landed customer and partner files into one base version.
 

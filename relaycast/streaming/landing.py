@@ -39,11 +39,13 @@ def _stage_batch(out_dir: str):
 
 
 def start_landing_stream(spark: SparkSession, landing_glob: str, lines_schema, out_dir: str, checkpoint: str,
-                         files_per_trigger: int = 1, available_now: bool = True):
+                         files_per_trigger: int | None = 1, available_now: bool = True):
+    """Stage lines as they land; without ``files_per_trigger``, a batch takes all new files."""
     ship_library(spark)
-    src = (spark.readStream.schema(lines_schema).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(landing_glob))
-    writer = src.writeStream.foreachBatch(_stage_batch(out_dir)).option("checkpointLocation", checkpoint)
+    src = spark.readStream.schema(lines_schema)
+    if files_per_trigger:
+        src = src.option("maxFilesPerTrigger", files_per_trigger)
+    writer = src.parquet(landing_glob).writeStream.foreachBatch(_stage_batch(out_dir)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

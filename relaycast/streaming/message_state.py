@@ -29,9 +29,9 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 from relaycast.functions import gateway as gw
 from relaycast.operators.delivery import DEFAULT_MAX_ATTEMPTS
-from relaycast.session import ship_library
+from relaycast.session import checkpoint_root, ship_library
 from relaycast.streaming import enable_state_store
-from relaycast.streaming.sinks import batch_folder_writer, read_batches, to_ts
+from relaycast.streaming.sinks import batch_folder_writer, read_batches, to_ts, wait
 
 EVENT_SCHEMA = (
     "kind string, message_id long, campaign_run_id long, customer_msisdn string, channel string, status string, "
@@ -236,9 +236,28 @@ def _stamp_batches(out_dir: str, partitions: int):
     return handle
 
 
+def start_stamping_stream(spark: SparkSession, landing: str, attempts_schema, out_dir: str, checkpoint: str,
+                          files_per_trigger: int | None = 1, available_now: bool = True):
+    """Stamp attempt-log files at ``landing`` (a path or glob) as they arrive.
+
+    Each file counts as one arrival; without ``files_per_trigger``, all files that are new
+    when a batch starts do.
+    """
+    ship_library(spark)
+    checkpoint_root(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    src = spark.readStream.schema(attempts_schema)
+    if files_per_trigger:
+        src = src.option("maxFilesPerTrigger", files_per_trigger)
+    stamper = src.parquet(landing).writeStream.foreachBatch(_stamp_batches(out_dir, partitions)).option(
+        "checkpointLocation", f"{checkpoint}/stamp")
+    stamper = stamper.trigger(availableNow=True) if available_now else stamper.trigger(processingTime="5 seconds")
+    return stamper.start()
+
+
 def start_message_state_stream(spark: SparkSession, landing: str, attempts_schema, messages: DataFrame,
                                out_dir: str, checkpoint: str, max_attempts: dict[str, int] | None = None,
-                               files_per_trigger: int = 1, available_now: bool = True):
+                               files_per_trigger: int | None = 1, available_now: bool = True):
     """Run the two streams over attempt-log files at ``landing`` (a path or glob).
 
     Stamped attempts go to ``out_dir/stamped`` and events to ``out_dir/events``;
@@ -248,21 +267,9 @@ def start_message_state_stream(spark: SparkSession, landing: str, attempts_schem
     stream's query.
     """
     enable_state_store(spark)
-    ship_library(spark)
-    from relaycast.session import checkpoint_root
-
-    checkpoint_root(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    src = (spark.readStream.schema(attempts_schema).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(landing))
-    stamper = src.writeStream.foreachBatch(_stamp_batches(out_dir, partitions)).option(
-        "checkpointLocation", f"{checkpoint}/stamp")
-    stamper = stamper.trigger(availableNow=True) if available_now else stamper.trigger(processingTime="5 seconds")
-    first = stamper.start()
+    first = start_stamping_stream(spark, landing, attempts_schema, out_dir, checkpoint, files_per_trigger, available_now)
     if available_now:
-        first.awaitTermination()
-        if first.exception() is not None:
-            raise first.exception()
+        wait(first)
     stamped = (spark.readStream.schema(STAMPED_SCHEMA).parquet(f"{out_dir}/stamped/*/*.parquet")
                .withWatermark("attempted_at", "0 seconds"))
     out = stamped.groupBy("message_id").transformWithState(

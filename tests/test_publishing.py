@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relaycast.operators import consolidation, lifecycle, outbox
-from relaycast.plans import publishing
+from relaycast.plans import audience, ingest, publishing
 from relaycast.sources.commits import CommitConflict, CommitLog
 from relaycast.sources.tables import Tables
 
@@ -116,9 +116,41 @@ def test_one_base_from_all_files(spark, sf0001, tmp_path):
         assert all(found[number][k] == known.get(k) for k in ("territory", "gender", "arpu_segment"))
 
 
-def test_stored_versions_and_audiences_survive_reruns(spark, sf0001, tmp_path):
-    for job, part in ((publishing.base_versions, "versions"), (publishing.staged_imports, "imports"), (publishing.run_audiences, "cursors")):
-        out = str(tmp_path / job.__name__)
-        assert job(spark, sf0001, out).count() == job(spark, sf0001, out).count() > 0
-        log = CommitLog(spark, out)
-        assert log.number() == 1 and log.read(part).count() > 0
+STORED = [
+    (publishing.staged_imports, ingest.stage_contact_import, "imports"),
+    (publishing.staged_partner_files, ingest.profiled_contact_import, "imports"),
+    (publishing.base_versions, ingest.commit_base_version, "versions"),
+    (publishing.dnd_lists, ingest.commit_dnd_list, "versions"),
+    (publishing.run_audiences, audience.generate_run_audience, "cursors"),
+]
+
+
+@pytest.mark.parametrize("job,plain,part", STORED, ids=[c[0].__name__ for c in STORED])
+def test_stored_rows_survive_reruns(spark, sf0001, tmp_path, job, plain, part):
+    def rows(found):
+        return sorted(str(r) for r in found.collect())
+
+    out, expected = str(tmp_path), plain(spark, sf0001)
+    found = job(spark, sf0001, out)
+    assert found.columns == expected.columns and rows(found) == rows(expected) != []
+    assert rows(job(spark, sf0001, out)) == rows(found)
+    log = CommitLog(spark, out)
+    assert log.number() == 1 and log.read(part).count() > 0
+
+
+def test_rollups_keep_results_of_runs_that_ended(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    first = {r.campaign_run_id: r for r in publishing.run_rollups(spark, sf0001, out).collect()}
+    log = CommitLog(spark, out)
+    families = ("zones", "channels", "demographics", "chat", "providers")
+    counts = [log.read(name).count() for name in families]
+    again = {r.campaign_run_id: r for r in publishing.run_rollups(spark, sf0001, out).collect()}
+    assert [log.read(name).count() for name in families] == counts and all(counts) and again.keys() == first.keys()
+    running = {r[0] for r in Tables(spark, sf0001).campaign_runs.filter("status = 'RUNNING'").select("campaign_run_id").collect()}
+    assert running and {run for run in first if again[run].computed_at > first[run].computed_at} == running
+    assert all(again[run][:-1] == first[run][:-1] for run in first)
+
+
+def test_reasons_are_replaced(spark, sf0001, tmp_path):
+    found = [publishing.exclusion_reasons(spark, sf0001, str(tmp_path)).count() for _ in range(2)]
+    assert found[0] == found[1] == CommitLog(spark, str(tmp_path)).read("headers").agg(F.sum("total_candidates")).first()[0]
