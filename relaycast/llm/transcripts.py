@@ -1,8 +1,8 @@
 """Chat formatting: recovers who said what in a plain-text transcript and renders it in one form.
 
 A hidden Markov model runs over the lines of a transcript. Its states are roles, each as the
-first line of a turn or a later one; what it sees of a line is its speaker marker, if any, and
-whether a blank line stands before it. The most likely sequence of states (Viterbi) gives the
+first line of a turn or a later one; what it sees of a line is its speaker marker, if any, its
+length, whether it asks a question, and how the line before ended. The most likely sequence of states (Viterbi) gives the
 turns, so a turn without a marker gets its role from the turns around it, and a line such as
 "Note:" inside an answer does not start a new one.
 """
@@ -25,27 +25,36 @@ _MARKER = regex.compile(r"^[ \t]*[#>*\[(<|]{0,4}[ ]?(\p{L}[\p{L}\d_ ]{0,20}?)[ ]
 TURNS = "array<struct<role string, text string>>"
 
 
-def _observed(lines: list[str]) -> list[str]:
-    """What the model sees of each line: its marker in lower case and whether a blank line precedes."""
-    markers = [m[1].lower() if (m := _MARKER.match(line)) else "" for line in lines]
-    return [f"{marker}|{int(i > 0 and not lines[i - 1].strip())}" for i, marker in enumerate(markers)]
+def _observed(lines: list[str]) -> list[tuple[str, ...]]:
+    """What the model sees of each line, as ``feature=value``; the marker counts in lower case."""
+    found, before = [], "start"
+    for line in lines:
+        marker, said = _MARKER.match(line), line.rstrip()
+        found.append((f"marker={marker[1].lower() if marker else ''}", f"before={before}", f"length={len(said).bit_length()}",
+                      f"asks={int(said.endswith('?'))}"))
+        before = "blank" if not said else said[-1] if said[-1] in ".?!:,;" else "open"
+    return found
 
 
 @dataclass
 class TurnModel:
-    """Log probabilities of first states, of the next state and of what is seen in each state."""
+    """Log probabilities of first states, of the next state and of each feature's values in each state."""
 
     states: list[tuple[str, bool]]
     first: np.ndarray
     following: np.ndarray
     seen: dict[str, np.ndarray]
-    unseen: np.ndarray
+    unseen: dict[str, np.ndarray]
+
+    def emitted(self, seen: tuple[str, ...]) -> np.ndarray:
+        """Log probability of a line's features in each state."""
+        return sum(self.seen.get(value, self.unseen[value.split("=")[0]]) for value in seen)
 
     def path(self, lines: list[str]) -> list[tuple[str, bool]]:
         """The most likely role of each line and whether the line starts a turn."""
         best, back = None, []
         for seen in _observed(lines):
-            emitted = self.seen.get(seen, self.unseen)
+            emitted = self.emitted(seen)
             if best is None:
                 best = self.first + emitted
             else:
@@ -92,7 +101,7 @@ def fit(labelled: DataFrame, text: str = "text", starts: str = "starts", sample:
                     role = begins.get(i, role)
                     state = f"{role}\t{int(i in begins)}"
                     found["next", before, state] += 1
-                    found["seen", state, seen] += 1
+                    found.update(("seen", state, value) for value in seen)
                     before = state
             yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["kind", "state", "what", "n"])
 
@@ -101,17 +110,22 @@ def fit(labelled: DataFrame, text: str = "text", starts: str = "starts", sample:
         "kind", "state", "what").agg(F.sum("n").alias("n")).toPandas()
     table = {(k, s, w): n for k, s, w, n in counts.itertuples(index=False)}
     names = sorted({s for k, s, _ in table if k == "seen"})
-    words = sorted({w for k, _, w in table if k == "seen"})
+    values: dict[str, list[str]] = {}
+    for value in sorted({w for k, _, w in table if k == "seen"}):
+        values.setdefault(value.split("=")[0], []).append(value)
 
     def logs(kind, state, whats):
         found = np.array([table.get((kind, state, w), 0) for w in whats] + [0], float) + 0.01
         return np.log(found / found.sum())
 
-    emitted = np.array([logs("seen", s, words) for s in names]).reshape(len(names), -1)
+    seen, unseen = {}, {}
+    for feature, those in values.items():
+        shares = np.array([logs("seen", s, those) for s in names])
+        seen |= {value: shares[:, i] for i, value in enumerate(those)}
+        unseen[feature] = shares[:, -1]
     return TurnModel(
         [(s.split("\t")[0], s.endswith("1")) for s in names], logs("next", "first", names)[:-1],
-        np.array([logs("next", s, names)[:-1] for s in names]).reshape(len(names), -1),
-        {w: emitted[:, i] for i, w in enumerate(words)}, emitted[:, -1] if len(names) else np.zeros(0))
+        np.array([logs("next", s, names)[:-1] for s in names]).reshape(len(names), -1), seen, unseen)
 
 
 def format_chats(docs: DataFrame, model: TurnModel, text: str = "text") -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import time
-from itertools import combinations
+from itertools import combinations, product
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -302,3 +304,46 @@ def test_transcripts(spark, docs, none):
     assert [(t.role, t.text) for t in row.turns] == [("user", "hi"), ("assistant", "yes\nNote: well"), ("user", "bye")]
     assert row.chat.startswith("<|user|>\nhi\n<|end|>\n<|assistant|>\n")
     assert transcripts.format_chats(docs, model).count() == docs.count() and transcripts.format_chats(none, model).count() == 0
+
+
+def test_path_is_the_best_of_all_paths(spark):
+    # Made-up chat turns, some without a marker.
+    made = [(f"User: {prose(i, 3)}?\nAssistant: {prose(i, 9)}\n{prose(i, 5)}\n{'' if i % 3 else 'User: '}thanks", {0: "user", 1: "assistant", 3: "user"})
+            for i in range(30)]
+    model = transcripts.fit(spark.createDataFrame(made, "text string, starts map<int,string>"))
+    states = range(len(model.states))
+    for text in [made[0][0], made[1][0], "hi\n\nAssistant: yes\nwell?\nok", "Bob: a\nUser: b"]:
+        lines = text.split("\n")
+        seen = [model.emitted(s) for s in transcripts._observed(lines)]
+
+        def likelihood(path):
+            steps = sum(model.following[a, b] for a, b in zip(path, path[1:]))
+            return model.first[path[0]] + steps + sum(e[s] for e, s in zip(seen, path))
+
+        best = max(likelihood(path) for path in product(states, repeat=len(lines)))
+        found = [model.states.index(s) for s in model.path(lines)]
+        assert likelihood(found) == pytest.approx(best)
+
+
+def test_votes_match_a_full_sort(spark):
+    table = spark.createDataFrame([(i, prose(i, 20 + i)) for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 3 % 2) for i in range(60)], "doc_id long, quality int")
+    space = neighbours.fit(table, labels, "quality")
+    for r in neighbours.scored(table, space).collect():
+        own = space.project(neighbours.term_counts(r.text)[None])[0]
+        nearest = sorted(((float(own @ v), int(label)) for v, label in zip(space.vectors, space.labels)), reverse=True)[:neighbours.NEIGHBOURS]
+        votes = [(max(similar, 0), label) for similar, label in nearest]
+        assert r.score == pytest.approx(sum(v * label for v, label in votes) / sum(v for v, _ in votes), abs=1e-3)
+
+
+def test_decoding_takes_the_codeword_of_least_loss():
+    random_codes = np.random.default_rng(1)
+    codes = language.codewords(5)
+    model = language.LanguageModel(list("abcde"), codes, random_codes.normal(size=(30, codes.shape[1])), random_codes.random(codes.shape[1]))
+    counts = random_codes.integers(0, 9, (40, 30)).astype(float)
+    best, score = model.decode(counts)
+    for row, chosen, sure in zip(counts, best, score):
+        margins = row @ model.weights / math.sqrt(row.sum())
+        losses = [sum(t * math.log1p(math.exp(-m * c)) for m, c, t in zip(margins, code, model.trust)) for code in codes]
+        assert losses[chosen] == pytest.approx(min(losses))
+        assert sure == pytest.approx(1 / sum(math.exp(min(losses) - loss) for loss in losses))
