@@ -6,7 +6,9 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from relaycast.operators.ranking import prefix_bucket_slice
 from relaycast.plans import audience as pu
 from tests.conftest import data_root, duck
 
@@ -80,3 +82,28 @@ def test_offset_rotation_never_repeats_within_a_cycle(spark):
         key = (runs[run][0], zone, cycle, tuple(pools[(run, zone)]))
         assert msisdn not in seen[key]
         seen[key].add(msisdn)
+
+
+def _shuffled_rows(df):
+    """Collects ``df``; rows that its run wrote to shuffles."""
+    df.collect()
+
+    def count(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(count(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    return count(df._jdf.queryExecution().executedPlan())
+
+
+def test_slice_moves_only_the_numbers_around_it(spark):
+    numbers = [(f"25570{i:07d}",) for i in range(0, 400000, 20)]
+    pool = spark.createDataFrame(numbers, "customer_msisdn string").withColumn("zone", F.lit("Z"))
+    bounds = spark.createDataFrame([("Z", 1, 7000, 7010)], "zone string, run long, lo long, hi long")
+    taken = prefix_bucket_slice(pool, ["zone"], "customer_msisdn", bounds, ["run"])
+    assert _shuffled_rows(taken) < 5000  # the pool has 20,000 numbers in 40 buckets
+    assert sorted(r.customer_msisdn for r in taken.collect()) == [n for n, in numbers[7000:7010]]
