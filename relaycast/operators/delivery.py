@@ -60,7 +60,7 @@ def classify_attempts(attempts: DataFrame) -> DataFrame:
         "audit_outcome", gw.audit_outcome(F.col("dispatch_outcome")))
 
 
-def _next_state(outcome: Column, attempt_number: Column, max_attempts: Column) -> Column:
+def next_status(outcome: Column, attempt_number: Column, max_attempts: Column) -> Column:
     return (
         F.when(outcome == gw.SENT, F.lit("SENT"))
         .when(outcome == gw.FAILED_PERMANENT, F.lit("DEAD"))
@@ -102,7 +102,7 @@ def apply_attempt_outcomes(messages: DataFrame, attempts: DataFrame,
     m = messages.join(latest.withColumnRenamed("attempted_at", "_att_at"), "message_id", "left")
     has_new = F.col("_att_at").isNotNull()
     max_att = gw.channel_limit(F.col("channel"), limits, gw.DEFAULT_MAX_ATTEMPTS)
-    new_status = _next_state(F.col("dispatch_outcome"), F.col("attempt_number"), max_att)
+    new_status = next_status(F.col("dispatch_outcome"), F.col("attempt_number"), max_att)
     retry_at = gw.add_seconds(F.col("_att_at"), gw.backoff_seconds(F.col("attempt_number")))
     out = (
         m.withColumn("_new_status", new_status)

@@ -1,17 +1,7 @@
 """Structured Streaming jobs: message state from the attempt log, run completion, retry
 timers, rolling throughput, continuous contact landing and rollup refresh.
 
-Every job reads a landing folder as a file stream, keeps keyed state in the state
-store (RocksDB), and writes through ``foreachBatch`` into folders keyed by batch id,
-so a restarted micro-batch overwrites its own output instead of doubling it.
+Every job reads a landing folder as a file stream and writes its results, and the state
+it goes on from, through ``foreachBatch`` into folders keyed by batch id, so a restarted
+micro-batch overwrites its own output instead of doubling it.
 """
-
-STATE_STORE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
-
-def enable_state_store(spark) -> None:
-    for key, value in STATE_STORE_CONF.items():
-        spark.conf.set(key, value)

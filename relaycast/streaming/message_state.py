@@ -4,33 +4,34 @@ The attempt log lands as files in arrival order (late rows arrive hours after th
 attempt; re-delivered copies repeat an attempt). A first, stateless stream stamps
 every attempt with the event time reached just before it arrived (the largest
 ``attempted_at`` of all earlier arrivals), using a range-partitioned prefix maximum
-per micro-batch and the high-water mark of earlier batches. A second stream keys
-the stamped attempts by message; its processor holds the message's state, loaded
-once from the message snapshot, and walks each message's attempts in arrival order:
+per micro-batch and the high-water mark of earlier batches. A second stream joins
+the stamped attempts to the message states that the batches before left (at first,
+the message snapshot) and walks each message's attempts in arrival order:
 
-* drops re-delivered copies (seen attempt keys are kept in list state);
+* drops re-delivered copies (a state lists the attempts it has seen);
 * applies attempts newer than the state: status, attempt count, retry time;
 * emits ``update`` events (with the previous status), ``dead`` events when a message
   turns DEAD, ``attempt`` events for each distinct attempt with its channel, and
   ``retry`` events for every RETRYING state whose retry time was reached before a
-  newer attempt replaced it, or is reached by the event-time watermark (a timer).
+  newer attempt replaced it, or is reached by the event time at the end of a batch.
+
+The walk is a set of window expressions over each message's attempts. Every batch
+stores the states it changed, and every ``WHOLE_EVERY``-th batch the states of all
+messages, so a batch reads a bounded number of earlier ones and a stopped stream goes
+on where it was.
 
 The result after the whole log equals the batch ``apply_attempt_outcomes``.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from relaycast.functions import gateway as gw
-from relaycast.operators.delivery import DEFAULT_MAX_ATTEMPTS
-from relaycast.session import checkpoint_root, ship_library
-from relaycast.streaming import enable_state_store
+from relaycast.operators.delivery import DEFAULT_MAX_ATTEMPTS, next_status
+from relaycast.session import checkpoint_root
 from relaycast.streaming.sinks import batch_folder_writer, read_batches, to_ts, wait
 
 EVENT_SCHEMA = (
@@ -38,158 +39,126 @@ EVENT_SCHEMA = (
     "old_status string, attempt_count int, next_attempt_us long, updated_us long, attempt_number int, "
     "attempted_us long, dispatch_outcome string"
 )
-_EVENT_COLUMNS = [f.split()[0] for f in EVENT_SCHEMA.split(", ")]
-
-_STATE = StructType([
-    StructField("campaign_run_id", LongType()), StructField("customer_msisdn", StringType()),
-    StructField("channel", StringType()), StructField("status", StringType()),
-    StructField("attempt_count", IntegerType()), StructField("next_attempt_us", LongType()),
-    StructField("updated_us", LongType()), StructField("snapshot_us", LongType()),
-    StructField("applied_number", IntegerType()), StructField("retry_open", BooleanType()),
-    StructField("timer_ms", LongType()), StructField("seen", StringType()),
-])
-# Seen attempt keys are kept inside the value state as "number:micros" items separated by
-# ";" (a handful per message), so one state read and one write cover a whole batch.
-
-
-def _rows(records: list[dict]):
-    return [Row(**{c: r.get(c) for c in _EVENT_COLUMNS}) for r in records]
-
-
-def _backoff_us(attempt_number: int) -> int:
-    seconds = min(gw.BACKOFF_BASE_SECONDS * 2 ** max(attempt_number - 1, 0), gw.BACKOFF_CAP_SECONDS)
-    return int(seconds * 1_000_000)
-
-
-def _next_status(outcome: str, attempt_number: int, max_attempts: int) -> str:
-    if outcome == gw.SENT:
-        return "SENT"
-    if outcome == gw.FAILED_PERMANENT:
-        return "DEAD"
-    if outcome == gw.FAILED_UNCONFIRMED:
-        return "FAILED_UNCONFIRMED"
-    return "DEAD" if attempt_number >= max_attempts else "RETRYING"
-
-
-def _none_if_nan(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return None
-    return v
-
-
-class MessageStateProcessor(StatefulProcessor):
-    """Keyed by ``message_id``; see the module docstring."""
-
-    def __init__(self, max_attempts: dict[str, int] | None = None):
-        self.max_attempts = dict(max_attempts or DEFAULT_MAX_ATTEMPTS)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("message", _STATE)
-
-    # state helpers ----------------------------------------------------------------
-    def _load(self) -> dict | None:
-        value = self.state.get()
-        if value is None:
-            return None
-        return dict(zip([f.name for f in _STATE.fields], value))
-
-    def _save(self, s: dict) -> None:
-        self.state.update(tuple(s[f.name] for f in _STATE.fields))
-
-    def _arm_retry_timer(self, s: dict) -> None:
-        """Keep exactly one timer at the open retry time (touching timers only on change)."""
-        want = None
-        if s["status"] == "RETRYING" and s["next_attempt_us"] is not None and s["retry_open"]:
-            want = -(-s["next_attempt_us"] // 1000)
-        if want == s["timer_ms"]:
-            return
-        if s["timer_ms"] is not None:
-            self.handle.deleteTimer(s["timer_ms"])
-        if want is not None:
-            self.handle.registerTimer(want)
-        s["timer_ms"] = want
-
-    def _retry_event(self, key: int, s: dict) -> dict:
-        return {"kind": "retry", "message_id": key, "campaign_run_id": s["campaign_run_id"],
-                "customer_msisdn": s["customer_msisdn"], "channel": s["channel"], "status": s["status"],
-                "next_attempt_us": s["next_attempt_us"], "updated_us": s["updated_us"]}
-
-    # callbacks ----------------------------------------------------------------------
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        row = initialState
-        nxt = _none_if_nan(row["next_attempt_us"])
-        s = {"campaign_run_id": int(row["campaign_run_id"]), "customer_msisdn": row["customer_msisdn"],
-             "channel": row["channel"], "status": row["status"], "attempt_count": int(row["attempt_count"]),
-             "next_attempt_us": None if nxt is None else int(nxt), "updated_us": int(row["updated_us"]),
-             "snapshot_us": int(row["updated_us"]), "applied_number": -1,
-             "retry_open": row["status"] == "RETRYING" and nxt is not None, "timer_ms": None, "seen": ""}
-        self._arm_retry_timer(s)
-        self._save(s)
-
-    def handleInputRows(self, key, rows, timerValues):
-        message_id = int(key[0])
-        arrived = sorted(rows, key=lambda r: (r["received_us"], r["attempt_id"]))
-        s = self._load()
-        if s is None:
-            return  # an attempt for a message this stream does not know
-        seen = {tuple(int(v) for v in item.split(":")) for item in (s["seen"] or "").split(";") if item}
-        events = []
-        for r in arrived:
-            n, at, outcome, before = (int(r["attempt_number"]), int(r["attempted_us"]), r["dispatch_outcome"],
-                                      r["event_before_us"])
-            if (n, at) in seen:
-                continue  # a re-delivered copy
-            seen.add((n, at))
-            s["seen"] = f"{s['seen']};{n}:{at}" if s["seen"] else f"{n}:{at}"
-            events.append({"kind": "attempt", "message_id": message_id, "campaign_run_id": s["campaign_run_id"],
-                           "customer_msisdn": s["customer_msisdn"], "channel": s["channel"], "attempt_number": n,
-                           "attempted_us": at, "dispatch_outcome": outcome})
-            if at <= s["snapshot_us"]:
-                continue  # already reflected in the snapshot
-            old = dict(s)
-            s["attempt_count"] = max(s["attempt_count"], n)
-            if (at, n) > (s["updated_us"], s["applied_number"]):
-                before = _none_if_nan(before)
-                if (s["status"] == "RETRYING" and s["retry_open"] and s["next_attempt_us"] is not None
-                        and before is not None and s["next_attempt_us"] <= int(before)):
-                    events.append(self._retry_event(message_id, s))
-                limit = self.max_attempts.get(s["channel"], gw.DEFAULT_MAX_ATTEMPTS)
-                s["status"] = _next_status(outcome, n, limit)
-                s["next_attempt_us"] = at + _backoff_us(n) if s["status"] == "RETRYING" else None
-                s["updated_us"], s["applied_number"] = at, n
-                s["retry_open"] = s["status"] == "RETRYING"
-            if (s["status"], s["attempt_count"], s["next_attempt_us"], s["updated_us"]) != (
-                    old["status"], old["attempt_count"], old["next_attempt_us"], old["updated_us"]):
-                base = {"message_id": message_id, "campaign_run_id": s["campaign_run_id"],
-                        "customer_msisdn": s["customer_msisdn"], "channel": s["channel"], "status": s["status"],
-                        "old_status": old["status"], "attempt_count": s["attempt_count"],
-                        "next_attempt_us": s["next_attempt_us"], "updated_us": s["updated_us"]}
-                events.append({"kind": "update", **base})
-                if s["status"] == "DEAD" and old["status"] != "DEAD":
-                    events.append({"kind": "dead", **base, "dispatch_outcome": outcome})
-        self._arm_retry_timer(s)
-        self._save(s)
-        yield from _rows(events)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        s = self._load()
-        if s is None or not (s["status"] == "RETRYING" and s["retry_open"]):
-            return
-        s["retry_open"] = False
-        s["timer_ms"] = None
-        self._save(s)
-        yield from _rows([self._retry_event(int(key[0]), s)])
-
-    def close(self) -> None:
-        pass
-
-
-def _initial_state(messages: DataFrame):
-    return messages.select(
-        "message_id", "campaign_run_id", "customer_msisdn", "channel", "status", "attempt_count",
-        F.unix_micros("next_attempt_at").alias("next_attempt_us"),
-        F.unix_micros("updated_at").alias("updated_us")).groupBy("message_id")
+_EVENT_TYPES = dict(f.split() for f in EVENT_SCHEMA.split(", "))
+_MESSAGE = ["message_id", "campaign_run_id", "customer_msisdn", "channel"]
+
+# ``applied_number``: number of the attempt that gave the state (-1: the snapshot). ``retry_open``: its retry has
+# not been emitted. ``retry_due``: it is emitted by the batch that wrote the row.
+STATE_SCHEMA = (
+    "message_id long, campaign_run_id long, customer_msisdn string, channel string, snapshot_us long, "
+    "attempt_count int, updated_us long, applied_number int, status string, next_attempt_us long, retry_open boolean, "
+    "seen array<struct<attempt_number:int,attempted_us:long>>, retry_due boolean"
+)
+_STATE_COLUMNS = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
+_APPLIED = ["updated_us", "applied_number", "status", "next_attempt_us", "retry_open"]
+WHOLE_EVERY = 20
+
+
+def _snapshot_states(messages: DataFrame) -> DataFrame:
+    updated, retry_at = F.unix_micros("updated_at"), F.unix_micros("next_attempt_at")
+    return messages.dropDuplicates(["message_id"]).select(
+        *_MESSAGE, updated.alias("snapshot_us"), "attempt_count", updated.alias("updated_us"),
+        F.lit(-1).alias("applied_number"), "status", retry_at.alias("next_attempt_us"),
+        ((F.col("status") == "RETRYING") & retry_at.isNotNull()).alias("retry_open"),
+        F.array().cast("array<struct<attempt_number:int,attempted_us:long>>").alias("seen"), F.lit(False).alias("retry_due"))
+
+
+def _states_before(spark: SparkSession, out_dir: str, messages: DataFrame, batch_id: int) -> DataFrame:
+    """One state per message, as the batches before ``batch_id`` left it."""
+    if batch_id == 0:
+        return _snapshot_states(messages)
+    last = batch_id - 1
+    stored = read_batches(spark, f"{out_dir}/states", STATE_SCHEMA).filter(
+        F.col("batch").between(last - last % WHOLE_EVERY, last))
+    return stored.groupBy("message_id").agg(F.max_by(F.struct(*_STATE_COLUMNS[1:]), "batch").alias("_s")).select(
+        "message_id", "_s.*")
+
+
+def walk_attempts(states: DataFrame, attempts: DataFrame, max_attempts: dict[str, int] | None = None) -> DataFrame:
+    """Distinct new attempts of known messages, each with its message's state before (``_old``,
+    ``_old_count``) and after it (``_now``, ``_count``)."""
+    arrival = ["received_us", "attempt_id"]
+    copies = Window.partitionBy("message_id", "attempt_number", "attempted_us").orderBy(*arrival)
+    earlier = Window.partitionBy("message_id").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
+    known = F.exists("seen", lambda x: (x["attempt_number"] == F.col("attempt_number"))
+                     & (x["attempted_us"] == F.col("attempted_us")))
+    number, at = F.col("attempt_number"), F.col("attempted_us")
+    limit = gw.channel_limit(F.col("channel"), max_attempts or DEFAULT_MAX_ATTEMPTS, gw.DEFAULT_MAX_ATTEMPTS)
+    retry_at = at + (gw.backoff_seconds(number) * 1_000_000).cast("long")
+    again = F.col("_status") == "RETRYING"
+    fresh = (attempts.select("message_id", *arrival, "attempt_number", "attempted_us", "dispatch_outcome", "event_before_us")
+             .join(states, "message_id").filter(~known)
+             .withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1")
+             .withColumn("_status", next_status(F.col("dispatch_outcome"), number, limit))
+             # Attempts up to the snapshot's time are part of it already.
+             .withColumn("_own", F.when(at > F.col("snapshot_us"), F.struct(
+                 at.alias("updated_us"), number.alias("applied_number"), F.col("_status").alias("status"),
+                 F.when(again, retry_at).alias("next_attempt_us"), again.alias("retry_open")))))
+    return (fresh.withColumn("_old", F.greatest(F.struct(*_APPLIED), F.max("_own").over(earlier)))
+            .withColumn("_old_count", F.greatest("attempt_count", F.max("_own.applied_number").over(earlier)))
+            .withColumn("_now", F.greatest("_old", "_own"))
+            .withColumn("_count", F.greatest("_old_count", "_own.applied_number"))
+            .select(*_MESSAGE, "attempt_number", "attempted_us", "dispatch_outcome", "event_before_us",
+                    "_own", "_old", "_old_count", "_now", "_count"))
+
+
+def _event(kind: str, **values: Column) -> Column:
+    """One event without the message's own columns; values not given are null."""
+    given = {"kind": F.lit(kind), **values}
+    return F.struct(*[given.get(c, F.lit(None)).cast(t).alias(c) for c, t in _EVENT_TYPES.items() if c not in _MESSAGE])
+
+
+def _attempt_events(walked: DataFrame) -> DataFrame:
+    old, now = F.col("_old"), F.col("_now")
+    changed = (F.col("_count") != F.col("_old_count")) | (now["updated_us"] != old["updated_us"]) | ~(
+        now["status"].eqNullSafe(old["status"]) & now["next_attempt_us"].eqNullSafe(old["next_attempt_us"]))
+    applied = (now["applied_number"] != old["applied_number"]) | (now["updated_us"] != old["updated_us"])
+    due = applied & old["retry_open"] & (old["next_attempt_us"] <= F.col("event_before_us"))
+    state = {"status": now["status"], "old_status": old["status"], "attempt_count": F.col("_count"),
+             "next_attempt_us": now["next_attempt_us"], "updated_us": now["updated_us"],
+             "attempt_number": now["applied_number"]}
+    events = F.array_compact(F.array(
+        _event("attempt", attempt_number=F.col("attempt_number"), attempted_us=F.col("attempted_us"),
+               dispatch_outcome=F.col("dispatch_outcome")),
+        F.when(due, _event("retry", status=old["status"], next_attempt_us=old["next_attempt_us"],
+                           updated_us=old["updated_us"])),
+        F.when(changed, _event("update", **state)),
+        F.when(changed & (now["status"] == "DEAD") & ~old["status"].eqNullSafe("DEAD"),
+               _event("dead", **state, dispatch_outcome=F.col("dispatch_outcome")))))
+    return walked.select(*_MESSAGE, F.explode(events).alias("_e")).select(*_MESSAGE, "_e.*").select(*_EVENT_TYPES)
+
+
+def _states_after(states: DataFrame, walked: DataFrame, event_time_us: int | None) -> DataFrame:
+    """All states after the batch with ``_changed``; retries reached by the event time are due."""
+    last = walked.groupBy("message_id").agg(
+        F.max("_now").alias("_last"), F.max("_count").alias("_last_count"),
+        F.collect_list(F.struct("attempt_number", "attempted_us")).alias("_new"))
+    now = states.join(last, "message_id", "left").withColumn("_now", F.coalesce("_last", F.struct(*_APPLIED)))
+    due = F.coalesce(F.col("_now.retry_open") & (F.col("_now.next_attempt_us") <= F.lit(event_time_us).cast("long")), F.lit(False))
+    return now.select(
+        *_MESSAGE, "snapshot_us", F.coalesce("_last_count", "attempt_count").alias("attempt_count"),
+        *[F.col(f"_now.{c}").alias(c) for c in _APPLIED[:-1]], (F.col("_now.retry_open") & ~due).alias("retry_open"),
+        F.when(F.col("_new").isNull(), F.col("seen")).otherwise(F.concat("seen", "_new")).alias("seen"),
+        due.alias("retry_due"), (F.col("_last").isNotNull() | due).alias("_changed"))
+
+
+def _advance_states(messages: DataFrame, out_dir: str, max_attempts: dict[str, int] | None):
+    def handle(attempts: DataFrame, batch_id: int) -> None:
+        spark = attempts.sparkSession
+        event_time = attempts.agg(F.max(F.greatest("attempted_us", "event_before_us"))).first()[0]
+        before = _states_before(spark, out_dir, messages, batch_id)
+        walked = walk_attempts(before, attempts, max_attempts).persist(StorageLevel.MEMORY_AND_DISK)
+        after = _states_after(before, walked, event_time)
+        if batch_id % WHOLE_EVERY:
+            after = after.filter("_changed")
+        batch_folder_writer(f"{out_dir}/states")(after.drop("_changed"), batch_id)
+        due = read_batches(spark, f"{out_dir}/states", STATE_SCHEMA).filter((F.col("batch") == batch_id) & F.col("retry_due"))
+        retries = due.select(*_MESSAGE, _event("retry", status=F.col("status"), next_attempt_us=F.col("next_attempt_us"),
+                                               updated_us=F.col("updated_us")).alias("_e")).select(*_MESSAGE, "_e.*")
+        batch_folder_writer(f"{out_dir}/events")(_attempt_events(walked).unionByName(retries), batch_id)
+        walked.unpersist()
+
+    return handle
 
 
 STAMPED_SCHEMA = ("message_id long, attempt_id long, attempt_number int, attempted_at timestamp, "
@@ -243,7 +212,6 @@ def start_stamping_stream(spark: SparkSession, landing: str, attempts_schema, ou
     Each file counts as one arrival; without ``files_per_trigger``, all files that are new
     when a batch starts do.
     """
-    ship_library(spark)
     checkpoint_root(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     src = spark.readStream.schema(attempts_schema)
@@ -260,22 +228,17 @@ def start_message_state_stream(spark: SparkSession, landing: str, attempts_schem
                                files_per_trigger: int | None = 1, available_now: bool = True):
     """Run the two streams over attempt-log files at ``landing`` (a path or glob).
 
-    Stamped attempts go to ``out_dir/stamped`` and events to ``out_dir/events``;
-    restart with the same ``checkpoint`` folder to resume without losing or doubling
+    Stamped attempts go to ``out_dir/stamped``, message states to ``out_dir/states`` and
+    events to ``out_dir/events``; restart with the same ``checkpoint`` folder to resume without losing or doubling
     updates. With ``available_now`` the stamping stream drains the landing folder
     before the state stream starts; otherwise both keep running. Returns the state
     stream's query.
     """
-    enable_state_store(spark)
     first = start_stamping_stream(spark, landing, attempts_schema, out_dir, checkpoint, files_per_trigger, available_now)
     if available_now:
         wait(first)
-    stamped = (spark.readStream.schema(STAMPED_SCHEMA).parquet(f"{out_dir}/stamped/*/*.parquet")
-               .withWatermark("attempted_at", "0 seconds"))
-    out = stamped.groupBy("message_id").transformWithState(
-        MessageStateProcessor(max_attempts), EVENT_SCHEMA, "append", "EventTime",
-        initialState=_initial_state(messages))
-    writer = out.writeStream.foreachBatch(batch_folder_writer(f"{out_dir}/events")).option(
+    stamped = spark.readStream.schema(STAMPED_SCHEMA).parquet(f"{out_dir}/stamped/*/*.parquet")
+    writer = stamped.writeStream.foreachBatch(_advance_states(messages, out_dir, max_attempts)).option(
         "checkpointLocation", f"{checkpoint}/state")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
@@ -289,7 +252,7 @@ def final_message_state(messages: DataFrame, events: DataFrame) -> DataFrame:
     """The snapshot with each message's latest streamed update applied."""
     upd = events.filter(F.col("kind") == "update").groupBy("message_id").agg(
         F.max_by(F.struct("status", "attempt_count", "next_attempt_us", "updated_us"),
-                 F.struct("updated_us", "batch")).alias("_u"))
+                 F.struct("updated_us", "attempt_number", "attempt_count")).alias("_u"))
     j = messages.join(upd, "message_id", "left")
     has = F.col("_u").isNotNull()
     out = (j.withColumn("status", F.when(has, F.col("_u.status")).otherwise(F.col("status")))
