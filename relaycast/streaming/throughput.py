@@ -28,8 +28,11 @@ def start_rolling_throughput_stream(spark: SparkSession, events_glob: str, out_d
     write = batch_folder_writer(f"{out_dir}/windows")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window("attempted_at", WINDOW, SLIDE).alias("w"), "channel").agg(
+        # Windows begin and end on whole seconds, so they add up the counts of their seconds.
+        seconds = batch.groupBy("channel", F.date_trunc("second", "attempted_at").alias("second")).agg(
             F.count(F.lit(1)).alias("attempts"))
+        counts = seconds.groupBy(F.window("second", WINDOW, SLIDE).alias("w"), "channel").agg(
+            F.sum("attempts").alias("attempts"))
         write(counts.select("channel", F.col("w.end").alias("window_end"), "attempts"), batch_id)
 
     writer = attempts.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
