@@ -80,8 +80,7 @@ def walk_attempts(states: DataFrame, attempts: DataFrame, max_attempts: dict[str
     arrival = ["received_us", "attempt_id"]
     copies = Window.partitionBy("message_id", "attempt_number", "attempted_us").orderBy(*arrival)
     earlier = Window.partitionBy("message_id").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
-    known = F.exists("seen", lambda x: (x["attempt_number"] == F.col("attempt_number"))
-                     & (x["attempted_us"] == F.col("attempted_us")))
+    known = F.array_contains("seen", F.struct("attempt_number", "attempted_us"))
     number, at = F.col("attempt_number"), F.col("attempted_us")
     limit = gw.channel_limit(F.col("channel"), max_attempts or DEFAULT_MAX_ATTEMPTS, gw.DEFAULT_MAX_ATTEMPTS)
     retry_at = at + (gw.backoff_seconds(number) * 1_000_000).cast("long")
@@ -99,7 +98,7 @@ def walk_attempts(states: DataFrame, attempts: DataFrame, max_attempts: dict[str
             .withColumn("_now", F.greatest("_old", "_own"))
             .withColumn("_count", F.greatest("_old_count", "_own.applied_number"))
             .select(*_MESSAGE, "attempt_number", "attempted_us", "dispatch_outcome", "event_before_us",
-                    "_own", "_old", "_old_count", "_now", "_count"))
+                    "_old", "_old_count", "_now", "_count"))
 
 
 def _event(kind: str, **values: Column) -> Column:
@@ -117,15 +116,16 @@ def _attempt_events(walked: DataFrame) -> DataFrame:
     state = {"status": now["status"], "old_status": old["status"], "attempt_count": F.col("_count"),
              "next_attempt_us": now["next_attempt_us"], "updated_us": now["updated_us"],
              "attempt_number": now["applied_number"]}
-    events = F.array_compact(F.array(
+    events = F.array(
         _event("attempt", attempt_number=F.col("attempt_number"), attempted_us=F.col("attempted_us"),
                dispatch_outcome=F.col("dispatch_outcome")),
         F.when(due, _event("retry", status=old["status"], next_attempt_us=old["next_attempt_us"],
                            updated_us=old["updated_us"])),
         F.when(changed, _event("update", **state)),
         F.when(changed & (now["status"] == "DEAD") & ~old["status"].eqNullSafe("DEAD"),
-               _event("dead", **state, dispatch_outcome=F.col("dispatch_outcome")))))
-    return walked.select(*_MESSAGE, F.explode(events).alias("_e")).select(*_MESSAGE, "_e.*").select(*_EVENT_TYPES)
+               _event("dead", **state, dispatch_outcome=F.col("dispatch_outcome"))))
+    return (walked.select(*_MESSAGE, F.explode(events).alias("_e")).filter(F.col("_e").isNotNull())
+            .select(*_MESSAGE, "_e.*").select(*_EVENT_TYPES))
 
 
 def _states_after(states: DataFrame, walked: DataFrame, event_time_us: int | None) -> DataFrame:
